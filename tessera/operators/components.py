@@ -11,12 +11,17 @@ its result is checkpointed to keep the plan and the lineage short.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.joins import join_on
 from tessera.session import materialize
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its component.
@@ -33,7 +38,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         join_on(nodes.select("node"), first, ["node"], "left")
         .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label"))
     )
-    for _ in range(max_rounds):
+    for rnd in range(max_rounds):
+        started = time.time()
         seen = both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("lv")), "v")
         lowest = seen.groupBy(F.col("u").alias("node")).agg(F.min("lv").alias("m"))
         step = join_on(labels, lowest, ["node"], "left").select(
@@ -51,6 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .count()
         )
         labels = hop
+        log.debug("components round %d took %.2fs", rnd, time.time() - started)
         if changed == 0:
             return labels.select("node", F.col("label").alias("root"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -25,12 +25,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.joins import join_on
 from tessera.operators.components import connected_components
 from tessera.operators.neighbors import knn_distances, range_pairs
 from tessera.operators.ranking import index_by_order
-from tessera.session import materialize
+from tessera.session import materialize, reuse
 
 CORE, BORDER, NOISE = "core", "border", "noise"
 
@@ -49,16 +50,20 @@ class PointSet:
         self.group_cols = list(group_cols)
         g = self.group_cols
         base = points.select(*g, key, *[F.col(c).cast("double").alias(c) for c in self.cols])
-        _require_finite(base, key, self.cols)
-        _require_unique(base, [*g, key])
-        indexed = index_by_order(base, [*[F.col(c).asc_nulls_last() for c in g], F.col(key).asc_nulls_last()], "_kid")
-        self.points = materialize(indexed.select(*g, key, "_kid", *self.cols))
+        null_keys = _require_valid(base, [*g, key], self.cols)
+        if isinstance(base.schema[key].dataType, T.IntegralType) and null_keys == 0 and not g:
+            # Integral keys already sort like themselves; no ordering pass is needed.
+            indexed = base.withColumn("_kid", F.col(key).cast("long"))
+        else:
+            indexed = index_by_order(base, [*[F.col(c).asc_nulls_last() for c in g], F.col(key).asc_nulls_last()], "_kid")
+        self.points = reuse(indexed.select(*g, key, "_kid", *self.cols))
         distinct = self.points.groupBy(*g, *self.cols).agg(
             F.min("_kid").alias("pid"), F.count(F.lit(1)).alias("w")
         )
-        self.distinct = materialize(distinct.select(*g, "pid", "w", *self.cols))
+        self.distinct = reuse(distinct.select(*g, "pid", "w", *self.cols))
         # -0.0 and 0.0 are one grouping and join key, as Spark normalizes them.
-        self.members = materialize(
+        self._knn: dict[int, DataFrame] = {}
+        self.members = reuse(
             join_on(self.points.select(*g, key, "_kid", *self.cols), self.distinct.select(*g, *self.cols, "pid"),
                     [*g, *self.cols]).select(*g, key, "_kid", "pid")
         )
@@ -80,11 +85,15 @@ class PointSet:
         least k points); by default every group must hold k points.
         """
         g = self.group_cols
+        if eligible is None and k in self._knn:
+            return self._knn[k]
         distinct = self.distinct
         if eligible is not None and g:
             distinct = join_on(distinct, eligible.select(*g), g, "left_semi")
-        per_point = materialize(knn_distances(distinct, self.cols, k, g))
-        return self._per_key(per_point)
+        result = reuse(self._per_key(knn_distances(distinct, self.cols, k, g)))
+        if eligible is None:
+            self._knn[k] = result
+        return result
 
     def _per_key(self, per_point: DataFrame) -> DataFrame:
         g = self.group_cols
@@ -120,8 +129,8 @@ class PointSet:
             if eps is None or not float(eps) > 0:
                 raise ValueError(f"DBSCAN needs a positive radius, got eps={eps!r}; pass an explicit eps")
             pts = self.distinct.withColumn("_r", F.lit(float(eps)))
-        pts = materialize(pts)
-        pairs = materialize(range_pairs(pts, "pid", self.cols, "_r", g))
+        pts = reuse(pts)
+        pairs = reuse(range_pairs(pts, "pid", self.cols, "_r", g))
         labels = label_points(pts, pairs, min_samples, g)
         joined = join_on(self.members.select(*g, self.key, "pid"),
                          labels.select("pid", "cluster", "role", "neighbours"), ["pid"], "left")
@@ -149,7 +158,7 @@ def label_points(pts: DataFrame, pairs: DataFrame, min_samples: int, g: Sequence
     counted = join_on(pts.select(*g, "pid", "w"), near, ["pid"], "left").select(
         *g, "pid", (F.col("w") + F.coalesce(F.col("_others"), F.lit(0))).alias("neighbours")
     )
-    counted = materialize(counted.withColumn("is_core", F.col("neighbours") >= F.lit(min_samples)))
+    counted = reuse(counted.withColumn("is_core", F.col("neighbours") >= F.lit(min_samples)))
     core = counted.where("is_core").select(*g, "pid")
     core_ids = core.select(F.col("pid").alias("id"))
     core_edges = (
@@ -159,7 +168,7 @@ def label_points(pts: DataFrame, pairs: DataFrame, min_samples: int, g: Sequence
     )
     roots = connected_components(core.select(F.col("pid").alias("node")), core_edges)
     core_roots = join_on(core, roots.select(F.col("node").alias("pid"), "root"), ["pid"])
-    numbered = materialize(index_by_order(
+    numbered = reuse(index_by_order(
         core_roots.select(*g, "root").distinct(), [F.col("root").asc()], "cluster", g
     ))
     core_labels = join_on(core_roots.select(*g, "pid", "root"), numbered, [*g, "root"]).select("pid", "cluster")
@@ -179,17 +188,25 @@ def label_points(pts: DataFrame, pairs: DataFrame, min_samples: int, g: Sequence
     )
 
 
-def _require_finite(df: DataFrame, key: str, cols: Sequence[str]) -> None:
+def _require_valid(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> int:
+    """Fail on a null or non-finite feature, or on a key that occurs twice, in one pass.
+
+    Returns the number of rows whose last key column is null.
+    """
     bad = None
     for c in cols:
         cond = F.col(c).isNull() | F.isnan(F.col(c)) | (F.abs(F.col(c)) == F.lit(float("inf")))
         bad = cond if bad is None else bad | cond
-    row = df.where(bad).select(key).first()
-    if row is not None:
-        raise ValueError(f"point {key} = {row[0]!r} has a null or non-finite feature")
-
-
-def _require_unique(df: DataFrame, keys: Sequence[str]) -> None:
-    row = df.groupBy(*keys).count().where(F.col("count") > 1).first()
-    if row is not None:
-        raise ValueError(f"duplicate point key {tuple(row[k] for k in keys)!r}")
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(bad.cast("int")).alias("_bad"))
+    summary = per_key.agg(
+        F.max_by(F.struct(*keys, "_n"), F.when((F.col("_n") > 1) | (F.col("_bad") == 1), F.lit(1)).otherwise(F.lit(0))).alias("_worst"),
+        F.max(((F.col("_n") > 1) | (F.col("_bad") == 1)).cast("int")).alias("_any"),
+        F.sum(F.when(F.col(keys[-1]).isNull(), F.col("_n")).otherwise(F.lit(0))).alias("_null_keys"),
+    ).first()
+    if not summary["_any"]:
+        return int(summary["_null_keys"] or 0)
+    row = summary["_worst"]
+    key = tuple(row[k] for k in keys)
+    if row["_n"] > 1:
+        raise ValueError(f"duplicate point key {key!r}")
+    raise ValueError(f"point {key!r} has a null or non-finite feature")

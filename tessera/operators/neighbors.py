@@ -21,7 +21,9 @@ exact: every point closer than it lies inside the radius that finished the point
 from __future__ import annotations
 
 import itertools
+import logging
 import math
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -29,7 +31,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import euclidean
 from tessera.functions.joins import join_on
-from tessera.session import materialize
+from tessera.session import materialize, reuse
+
+log = logging.getLogger(__name__)
 
 # Cells are this much wider than the radius so that rounding in the division can
 # never put two points within the radius two cells apart.
@@ -177,13 +181,21 @@ def _initial_radius(distinct: DataFrame, cols: Sequence[str], k: int, group_cols
     for c in cols:
         aggs.append((F.max(c) - F.min(c)).alias(f"_span_{c}"))
     stats = distinct.groupBy(*group_cols).agg(*aggs) if group_cols else distinct.agg(*aggs)
-    d = len(cols)
+    # Only dimensions that vary shape the density estimate.
+    spans = [F.col(f"_span_{c}") for c in cols]
+    live = None
     log_vol = None
-    for c in cols:
-        term = F.log(F.greatest(F.col(f"_span_{c}"), F.lit(1e-9)))
+    for s in spans:
+        flag = F.when(s > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+        term = F.when(s > 0, F.log(s)).otherwise(F.lit(0.0))
+        live = flag if live is None else live + flag
         log_vol = term if log_vol is None else log_vol + term
-    r0 = F.exp((log_vol + F.log(F.lit(float(k))) - F.log(F.col("_n"))) / F.lit(float(d))) * F.lit(0.5)
-    return stats.select(*group_cols, F.greatest(r0, F.lit(1e-6)).alias("_r0"))
+    widest = F.greatest(*spans) if len(spans) > 1 else spans[0]
+    diagonal = F.sqrt(sum((s * s for s in spans[1:]), spans[0] * spans[0]))
+    r0 = F.exp((log_vol + F.log(F.lit(float(k))) - F.log(F.col("_n"))) / F.greatest(live, F.lit(1.0))) * F.lit(0.5)
+    # Never start more than ten doublings below the widest span.
+    r0 = F.when(widest > 0, F.greatest(F.least(r0, widest), widest / F.lit(1024.0))).otherwise(F.lit(1.0))
+    return stats.select(*group_cols, r0.alias("_r0"), diagonal.alias("_diag"), F.col("_n"))
 
 
 def knn_distances(
@@ -193,29 +205,46 @@ def knn_distances(
     group_cols: Sequence[str] = (),
     max_rounds: int = 64,
     max_grid_dims: int = 4,
+    probes: DataFrame | None = None,
+    final_pairs: int = 4_000_000,
 ) -> DataFrame:
     """Distances from each weighted distinct point to its k nearest points, itself first.
 
     ``distinct`` is (groups..., pid, w, cols...). Returns (groups..., pid, rank,
     distance) for ranks 1..k: a point of multiplicity w holds distance 0 at ranks
     1..w, and a neighbour of multiplicity m fills m consecutive ranks. Every group
-    must hold at least k points in total.
+    must hold at least k points in total. ``probes`` (rows of ``distinct``)
+    limits which points are searched for; they are still compared with all.
+
+    Once the points still searching, times the points they are compared with,
+    fall to ``final_pairs`` or fewer, one last round at the diagonal of the
+    bounding box (which holds every point) finishes them all exactly.
     """
     r0 = _initial_radius(distinct, cols, k, group_cols)
     if group_cols:
-        pts = join_on(distinct, r0, group_cols).withColumnRenamed("_r0", "_r")
+        pts = join_on(distinct, r0, group_cols)
     else:
-        pts = distinct.withColumn("_r", F.lit(float(r0.first()["_r0"])))
-    pts = materialize(pts)
-    remaining = pts
+        row = r0.first()
+        pts = distinct.withColumn("_r0", F.lit(float(row["_r0"]))).withColumn("_diag", F.lit(float(row["_diag"])))
+    pts = reuse(pts)
+    total = int(r0.agg(F.sum("_n")).first()[0] or 0)
+    pending = None if probes is None else probes.select(*group_cols, "pid")
+    last = False
     done: list[DataFrame] = []
-    for _ in range(max_rounds):
-        cand = range_join(remaining, pts, "pid", cols, "_r", group_cols, target_extra=["w"], max_grid_dims=max_grid_dims)
+    for rnd in range(max_rounds):
+        started = time.time()
+        # Probes and targets share the round's radius, so they share one grid.
+        radius = F.col("_r0") * F.lit(2.0**rnd)
+        if last:
+            radius = F.greatest(radius, F.col("_diag") * F.lit(CELL_SLACK), F.lit(1e-9))
+        targets = pts.withColumn("_r", radius)
+        probe = targets if pending is None else join_on(targets, pending, ["pid", *group_cols], "left_semi")
+        cand = range_join(probe, targets, "pid", cols, "_r", group_cols, target_extra=["w"], max_grid_dims=max_grid_dims)
         others = cand.where(F.col("src") != F.col("dst"))
         order = Window.partitionBy(*group_cols, "src").orderBy("distance", "dst")
         nearest = others.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k - 1)
-        selves = remaining.select(*group_cols, F.col("pid").alias("src"), F.col("pid").alias("dst"),
-                                  F.lit(0.0).alias("distance"), "w", F.lit(0).alias("_rn"))
+        selves = probe.select(*group_cols, F.col("pid").alias("src"), F.col("pid").alias("dst"),
+                              F.lit(0.0).alias("distance"), "w", F.lit(0).alias("_rn"))
         ranked = selves.unionByName(nearest)
         cum = Window.partitionBy(*group_cols, "src").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
         whole = Window.partitionBy(*group_cols, "src")
@@ -230,12 +259,14 @@ def knn_distances(
             "distance",
         )
         done.append(first.select(*group_cols, "pid", F.explode("_ranks").alias("rank"), "distance"))
-        unfinished = ranked.where((F.col("_total") < k) & (F.col("_rn") == 0)).select(*group_cols, F.col("src").alias("pid"))
-        remaining = materialize(
-            join_on(remaining, unfinished, ["pid", *group_cols], "left_semi").withColumn("_r", F.col("_r") * F.lit(2.0))
-        )
-        if remaining.isEmpty():
+        pending = ranked.where((F.col("_total") < k) & (F.col("_rn") == 0)).select(*group_cols, F.col("src").alias("pid"))
+        left = pending.count()
+        log.debug("k-nearest round %d took %.2fs, %d points left", rnd, time.time() - started, left)
+        if left == 0:
             break
+        if last:
+            raise RuntimeError("k-nearest search: points left after the all-covering round")
+        last = left * total <= final_pairs
     else:
         raise RuntimeError("k-nearest search did not finish; is every group at least k points?")
     out = done[0]

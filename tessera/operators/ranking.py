@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.joins import join_on
-from tessera.session import materialize
+from tessera.session import reuse
 
 
 def index_by_order(
@@ -35,7 +35,7 @@ def index_by_order(
     ranged = df.repartitionByRange(parts, *group_order, *order).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part", *group_cols).orderBy(*order)
     # Materialized so the counts and the rows see the same range partitions.
-    numbered = materialize(ranged.withColumn("_local", F.row_number().over(local) - 1))
+    numbered = reuse(ranged.withColumn("_local", F.row_number().over(local) - 1))
     sizes = numbered.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

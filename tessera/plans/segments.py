@@ -21,7 +21,7 @@ from tessera.operators.knee import knee_points
 from tessera.operators.neighbors import require_points
 from tessera.operators.scaling import Moments, standardize
 from tessera.plans import features as feat
-from tessera.session import materialize
+from tessera.session import reuse
 from tessera.sources.tables import SalesTables
 
 
@@ -69,9 +69,9 @@ class Points:
 
 def build_points(preset: Preset, features: DataFrame) -> Points:
     """Materialize the feature table and standardize it into clustering points."""
-    features = materialize(features)
+    features = reuse(features)
     scaled, moments = standardize(features, [preset.key], list(preset.features), fill_zero=preset.fill_zero)
-    return Points(preset, features, materialize(scaled), moments)
+    return Points(preset, features, reuse(scaled), moments)
 
 
 def product_points(tables: SalesTables, lines: DataFrame | None = None) -> Points:
@@ -105,7 +105,7 @@ def choose_eps(points: Points, k: int | None = None, fallback: str | None = None
     fallback = fallback or preset.fallback
     ps = points.point_set
     require_points(ps.count(), k, f"{preset.name} k-distance")
-    curve = materialize(ps.curve(k))
+    curve = reuse(ps.curve(k))
     row = knee_points(curve).first()
     if row["knee_index"] is not None:
         radius = Radius(float(row["eps"]), "knee", int(row["knee_index"]))
@@ -144,7 +144,7 @@ def segment(points: Points, eps: float | None = None, min_samples: int | None =
         if not float(eps) > 0:
             raise ValueError(f"eps must be positive, got {eps!r}")
         radius = Radius(float(eps), "given", None)
-    labels = materialize(points.point_set.dbscan(radius.eps, k))
+    labels = reuse(points.point_set.dbscan(radius.eps, k))
     return Segmentation(points, radius, labels)
 
 
@@ -171,17 +171,17 @@ def grouped_segmentation(
     """
     k = k or preset.k
     g = list(group_cols)
-    features = materialize(features)
+    features = reuse(features)
     scaled, _ = standardize(features, [preset.key], list(preset.features), fill_zero=preset.fill_zero, group_cols=g)
-    ps = PointSet(materialize(scaled), preset.key, z_cols(preset), g)
+    ps = PointSet(reuse(scaled), preset.key, z_cols(preset), g)
     sizes = ps.group_sizes()
-    eligible = materialize(sizes.where(F.col("n") >= k))
+    eligible = reuse(sizes.where(F.col("n") >= k))
     knn = ps.knn(k, eligible=eligible)
-    curve = materialize(ps.curve(k, ps.k_distances(k, knn)))
+    curve = reuse(ps.curve(k, ps.k_distances(k, knn)))
     knees = knee_points(curve, g)
     means = curve.groupBy(*g).agg(F.avg("k_distance").alias("_mean"))
     radii = join_on(knees.select(*g, "eps"), means, g).select(*g, F.coalesce(F.col("eps"), F.col("_mean")).alias("eps"))
     all_groups = join_on(sizes.select(*g), radii, g, "left")
-    radii = materialize(all_groups)
+    radii = reuse(all_groups)
     labels = ps.dbscan(radii, k)
     return labels, radii

@@ -43,6 +43,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, store it as a table in the shared folder, and read it back.
+
+    This cuts the lineage like a reliable checkpoint (the stored table survives
+    the loss of any executor, and later plans start from a plain scan), but
+    computes ``df`` in a single job, where an eager checkpoint computes it twice.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tessera-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for reuse by later steps, with a reliable checkpoint.
+
+    A checkpoint both survives the loss of an executor and replaces the plan by
+    a scan of the stored result, which keeps later plans small; persisted frames
+    would instead stay in every later plan and in the cache lookup of each one.
+    """
+    return materialize(df)
