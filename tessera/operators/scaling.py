@@ -8,6 +8,7 @@ stored and applied to new rows later.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,14 +41,16 @@ def zero_filled(col: str) -> Column:
 
 
 def fit_moments(df: DataFrame, features: Sequence[str]) -> Moments:
-    """Mean and population standard deviation of each feature over all rows."""
-    aggs = []
-    for f in features:
-        aggs.append(F.avg(F.col(f).cast("double")).alias(f"m_{f}"))
-        aggs.append(F.stddev_pop(F.col(f).cast("double")).alias(f"s_{f}"))
-    row = df.agg(*aggs).first()
+    """Mean and population standard deviation of each feature over all rows.
+
+    Two passes: the mean, then the mean squared deviation from it. This is more
+    accurate than a one-pass update (a set with sigma exactly 2 gives exactly 2).
+    """
+    row = df.agg(*[F.avg(F.col(f).cast("double")).alias(f"m_{f}") for f in features]).first()
     means = tuple(float(row[f"m_{f}"]) if row[f"m_{f}"] is not None else 0.0 for f in features)
-    stds = tuple(float(row[f"s_{f}"]) if row[f"s_{f}"] is not None else 0.0 for f in features)
+    dev = [F.col(f).cast("double") - F.lit(m) for f, m in zip(features, means)]
+    row = df.agg(*[F.avg(d * d).alias(f"v_{f}") for f, d in zip(features, dev)]).first()
+    stds = tuple(math.sqrt(float(row[f"v_{f}"])) if row[f"v_{f}"] is not None else 0.0 for f in features)
     return Moments(tuple(features), means, stds)
 
 
@@ -92,11 +95,15 @@ def standardize(
     if not group_cols:
         moments = fit_moments(base, features)
         return transform(base, keys, moments, prefix), moments
-    aggs = []
-    for f in features:
-        aggs.append(F.avg(F.col(f).cast("double")).alias(f"_m_{f}"))
-        aggs.append(F.stddev_pop(F.col(f).cast("double")).alias(f"_s_{f}"))
-    stats = base.groupBy(*group_cols).agg(*aggs)
+    means = base.groupBy(*group_cols).agg(*[F.avg(F.col(f).cast("double")).alias(f"_m_{f}") for f in features])
+    with_mean = join_on(base, means, list(group_cols))
+    var = with_mean.groupBy(*group_cols).agg(*[
+        F.avg((F.col(f).cast("double") - F.col(f"_m_{f}")) * (F.col(f).cast("double") - F.col(f"_m_{f}"))).alias(f"_v_{f}")
+        for f in features
+    ])
+    stats = join_on(means, var, list(group_cols)).select(
+        *group_cols, *[F.col(f"_m_{f}") for f in features], *[F.sqrt(F.col(f"_v_{f}")).alias(f"_s_{f}") for f in features]
+    )
     joined = join_on(base, stats, list(group_cols))
     out = [F.col(k) for k in keys] + [F.col(g) for g in group_cols if g not in keys]
     for f in features:

@@ -256,3 +256,91 @@ def country_features(tables: SalesTables, lines: DataFrame | None = None) -> Dat
     lines = tables.order_lines if lines is None else lines
     per_order = country_order_partials(lines)
     return country_features_from_partials(tables.customers, tables.order_headers, per_order)
+
+
+# Reference SQL (DuckDB dialect) stating each feature table directly from the
+# extracts, used by the tests to check the plans above.
+PRODUCT_FEATURES_SQL = """
+SELECT p.product_id, p.product_name,
+       CAST(SUM(ol.unit_price) AS DOUBLE) / NULLIF(COUNT(ol.unit_price), 0) AS avg_price,
+       COUNT(DISTINCT ol.order_id) AS order_count,
+       CAST(SUM(ol.quantity) AS DOUBLE) / NULLIF(COUNT(ol.quantity), 0) AS avg_quantity_per_order,
+       COUNT(DISTINCT oh.customer_id) AS unique_customers
+FROM products p
+LEFT JOIN order_lines ol ON p.product_id = ol.product_id
+LEFT JOIN order_headers oh ON ol.order_id = oh.order_id
+GROUP BY p.product_id, p.product_name
+"""
+
+SUPPLIER_FEATURES_SQL = """
+SELECT s.supplier_id, s.company_name,
+       COUNT(DISTINCT p.product_id) AS product_count,
+       CAST(COALESCE(SUM(ol.quantity), 0) AS BIGINT) AS total_sales,
+       COALESCE(CAST(SUM(p.unit_price) AS DOUBLE) / NULLIF(COUNT(p.unit_price), 0), 0.0) AS avg_price,
+       COUNT(DISTINCT ol.order_id) AS customer_count
+FROM suppliers s
+LEFT JOIN products p ON s.supplier_id = p.supplier_id
+LEFT JOIN order_lines ol ON p.product_id = ol.product_id
+GROUP BY s.supplier_id, s.company_name
+"""
+
+COUNTRY_FEATURES_SQL = """
+SELECT c.country,
+       COUNT(DISTINCT oh.order_id) AS total_orders,
+       CAST(SUM(ol.unit_price * ol.quantity) AS DOUBLE) / NULLIF(COUNT(ol.unit_price * ol.quantity), 0)
+           AS avg_order_amount,
+       CAST(SUM(ol.quantity) AS DOUBLE) / NULLIF(COUNT(ol.quantity), 0) AS avg_products_per_order
+FROM customers c
+JOIN order_headers oh ON c.customer_id = oh.customer_id
+JOIN order_lines ol ON oh.order_id = ol.order_id
+GROUP BY c.country
+"""
+
+SALES_LINES_SQL = """
+SELECT ol.line_id, ol.order_id, ol.product_id, ol.quantity, ol.unit_price,
+       oh.customer_id, oh.order_date, c.country, p.supplier_id, p.unit_price AS list_price
+FROM order_lines ol
+LEFT JOIN order_headers oh ON ol.order_id = oh.order_id
+LEFT JOIN customers c ON oh.customer_id = c.customer_id
+LEFT JOIN products p ON ol.product_id = p.product_id
+"""
+
+PRODUCT_FEATURES_SCALED_SQL = f"""
+WITH f AS ({PRODUCT_FEATURES_SQL}),
+filled AS (
+  SELECT product_id,
+         COALESCE(avg_price, 0.0) AS a, CAST(order_count AS DOUBLE) AS b,
+         COALESCE(avg_quantity_per_order, 0.0) AS c, CAST(unique_customers AS DOUBLE) AS d
+  FROM f
+)
+SELECT product_id,
+  CASE WHEN stddev_pop(a) OVER () > 0 THEN (a - avg(a) OVER ()) / stddev_pop(a) OVER () ELSE 0.0 END AS z_avg_price,
+  CASE WHEN stddev_pop(b) OVER () > 0 THEN (b - avg(b) OVER ()) / stddev_pop(b) OVER () ELSE 0.0 END AS z_order_count,
+  CASE WHEN stddev_pop(c) OVER () > 0 THEN (c - avg(c) OVER ()) / stddev_pop(c) OVER () ELSE 0.0 END
+      AS z_avg_quantity_per_order,
+  CASE WHEN stddev_pop(d) OVER () > 0 THEN (d - avg(d) OVER ()) / stddev_pop(d) OVER () ELSE 0.0 END
+      AS z_unique_customers
+FROM filled
+"""
+
+PRODUCT_KNN_DISTANCES_SQL = f"""
+WITH s AS ({PRODUCT_FEATURES_SCALED_SQL}),
+d AS (
+  SELECT a.product_id,
+         sqrt((a.z_avg_price - b.z_avg_price) * (a.z_avg_price - b.z_avg_price)
+            + (a.z_order_count - b.z_order_count) * (a.z_order_count - b.z_order_count)
+            + (a.z_avg_quantity_per_order - b.z_avg_quantity_per_order)
+              * (a.z_avg_quantity_per_order - b.z_avg_quantity_per_order)
+            + (a.z_unique_customers - b.z_unique_customers) * (a.z_unique_customers - b.z_unique_customers))
+           AS distance
+  FROM s a, s b
+),
+r AS (SELECT product_id, distance, row_number() OVER (PARTITION BY product_id ORDER BY distance) AS rank FROM d)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, distance FROM r WHERE rank <= 5
+"""
+
+PRODUCT_K_DISTANCE_CURVE_SQL = f"""
+WITH k AS ({PRODUCT_KNN_DISTANCES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY distance) - 1 AS BIGINT) AS rank, distance AS k_distance
+FROM k WHERE rank = 5
+"""
