@@ -49,14 +49,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         hop = join_on(step, target, ["label"], null_safe=False).select(
             "node", F.least(F.col("label"), F.col("next")).alias("label")
         )
-        hop = materialize(hop)
-        changed = (
-            join_on(hop, labels.withColumnRenamed("label", "old"), ["node"], null_safe=False)
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        # The stored round carries its own change flag, so convergence is a scan.
+        flagged = join_on(hop, labels.withColumnRenamed("label", "old"), ["node"], null_safe=False).select(
+            "node", "label", (F.col("label") != F.col("old")).alias("changed")
         )
-        labels = hop
+        flagged = materialize(flagged)
+        changed = flagged.where("changed").limit(1).count()
+        labels = flagged.select("node", "label")
         log.debug("components round %d took %.2fs", rnd, time.time() - started)
         if changed == 0:
             return labels.select("node", F.col("label").alias("root"))

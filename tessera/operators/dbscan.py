@@ -129,7 +129,6 @@ class PointSet:
             if eps is None or not float(eps) > 0:
                 raise ValueError(f"DBSCAN needs a positive radius, got eps={eps!r}; pass an explicit eps")
             pts = self.distinct.withColumn("_r", F.lit(float(eps)))
-        pts = reuse(pts)
         pairs = reuse(range_pairs(pts, "pid", self.cols, "_r", g))
         labels = label_points(pts, pairs, min_samples, g)
         joined = join_on(self.members.select(*g, self.key, "pid"),
