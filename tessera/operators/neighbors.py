@@ -14,7 +14,7 @@ filling) from turning into a quadratic number of pairs.
 
 The k-nearest search has no known radius. It runs the range join at a small
 radius, finishes every point that already sees k points, and retries only the
-rest with a doubled radius, always against all points. The k-th distance is then
+rest with a radius grown fourfold, always against all points. The k-th distance is then
 exact: every point closer than it lies inside the radius that finished the point.
 """
 
@@ -176,24 +176,31 @@ def range_join(
 
 
 def _initial_radius(distinct: DataFrame, cols: Sequence[str], k: int, group_cols: Sequence[str]) -> DataFrame:
-    """Per-group starting radius: the side of a box expected to hold about k points."""
+    """Per-group starting radius: the side of a box expected to hold about k points.
+
+    The density is estimated from the interquartile box, which holds about half
+    the points, so a few far outliers cannot inflate the radius. Only the start
+    of the search depends on it; results are exact whatever it is.
+    """
     aggs = [F.sum("w").alias("_n")]
     for c in cols:
         aggs.append((F.max(c) - F.min(c)).alias(f"_span_{c}"))
+        aggs.append(F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"_q_{c}"))
     stats = distinct.groupBy(*group_cols).agg(*aggs) if group_cols else distinct.agg(*aggs)
-    # Only dimensions that vary shape the density estimate.
     spans = [F.col(f"_span_{c}") for c in cols]
+    iqrs = [F.col(f"_q_{c}")[1] - F.col(f"_q_{c}")[0] for c in cols]
     live = None
     log_vol = None
-    for s in spans:
-        flag = F.when(s > 0, F.lit(1.0)).otherwise(F.lit(0.0))
-        term = F.when(s > 0, F.log(s)).otherwise(F.lit(0.0))
+    for q in iqrs:
+        flag = F.when(q > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+        term = F.when(q > 0, F.log(q)).otherwise(F.lit(0.0))
         live = flag if live is None else live + flag
         log_vol = term if log_vol is None else log_vol + term
     widest = F.greatest(*spans) if len(spans) > 1 else spans[0]
     diagonal = F.sqrt(sum((s * s for s in spans[1:]), spans[0] * spans[0]))
-    r0 = F.exp((log_vol + F.log(F.lit(float(k))) - F.log(F.col("_n"))) / F.greatest(live, F.lit(1.0))) * F.lit(0.5)
-    # Never start more than ten doublings below the widest span.
+    half = F.greatest(F.col("_n") / F.lit(2.0), F.lit(1.0))
+    r0 = F.exp((log_vol + F.log(F.lit(float(k))) - F.log(half)) / F.greatest(live, F.lit(1.0)))
+    # Never start above the widest span, nor more than ten doublings below it.
     r0 = F.when(widest > 0, F.greatest(F.least(r0, widest), widest / F.lit(1024.0))).otherwise(F.lit(1.0))
     return stats.select(*group_cols, r0.alias("_r0"), diagonal.alias("_diag"), F.col("_n"))
 
@@ -206,7 +213,8 @@ def knn_distances(
     max_rounds: int = 64,
     max_grid_dims: int = 4,
     probes: DataFrame | None = None,
-    final_pairs: int = 4_000_000,
+    final_pairs: int = 1_000_000,
+    growth: float = 4.0,
 ) -> DataFrame:
     """Distances from each weighted distinct point to its k nearest points, itself first.
 
@@ -216,9 +224,10 @@ def knn_distances(
     must hold at least k points in total. ``probes`` (rows of ``distinct``)
     limits which points are searched for; they are still compared with all.
 
-    Once the points still searching, times the points they are compared with,
-    fall to ``final_pairs`` or fewer, one last round at the diagonal of the
-    bounding box (which holds every point) finishes them all exactly.
+    Once at most 1% of the points are still searching and they, times the points
+    they are compared with, come to ``final_pairs`` or fewer, one last round at
+    the diagonal of the bounding box (which holds every point) finishes them
+    exactly; this bounded round never pairs up the whole table.
     """
     r0 = _initial_radius(distinct, cols, k, group_cols)
     if group_cols:
@@ -234,7 +243,7 @@ def knn_distances(
     for rnd in range(max_rounds):
         started = time.time()
         # Probes and targets share the round's radius, so they share one grid.
-        radius = F.col("_r0") * F.lit(2.0**rnd)
+        radius = F.col("_r0") * F.lit(float(growth) ** rnd)
         if last:
             radius = F.greatest(radius, F.col("_diag") * F.lit(CELL_SLACK), F.lit(1e-9))
         targets = pts.withColumn("_r", radius)
@@ -266,7 +275,7 @@ def knn_distances(
             break
         if last:
             raise RuntimeError("k-nearest search: points left after the all-covering round")
-        last = left * total <= final_pairs
+        last = left * total <= final_pairs and left * 100 <= total
     else:
         raise RuntimeError("k-nearest search did not finish; is every group at least k points?")
     out = done[0]
