@@ -498,3 +498,33 @@ def product_segment_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     ])
     return assign(model, filled, ["product_id"])
 
+
+
+# Reference SQL (DuckDB dialect) of the fixed-radius product neighbour graph and
+# roles, by comparing every pair of standardized products.
+_PAIR_DISTANCE_SQL = (
+    "sqrt((a.z_avg_price - b.z_avg_price) * (a.z_avg_price - b.z_avg_price)"
+    " + (a.z_order_count - b.z_order_count) * (a.z_order_count - b.z_order_count)"
+    " + (a.z_avg_quantity_per_order - b.z_avg_quantity_per_order)"
+    " * (a.z_avg_quantity_per_order - b.z_avg_quantity_per_order)"
+    " + (a.z_unique_customers - b.z_unique_customers) * (a.z_unique_customers - b.z_unique_customers))"
+)
+
+PRODUCT_EPS_NEIGHBORS_SQL = f"""
+WITH s AS ({feat.PRODUCT_FEATURES_SCALED_SQL})
+SELECT a.product_id AS src, b.product_id AS dst, {_PAIR_DISTANCE_SQL} AS distance
+FROM s a JOIN s b ON a.product_id < b.product_id
+WHERE {_PAIR_DISTANCE_SQL} <= {PRODUCT_EPS}
+"""
+
+PRODUCT_DBSCAN_ROLES_SQL = f"""
+WITH s AS ({feat.PRODUCT_FEATURES_SCALED_SQL}),
+d AS (SELECT a.product_id AS p, b.product_id AS q, {_PAIR_DISTANCE_SQL} AS dist FROM s a, s b),
+n AS (SELECT p, COUNT(*) FILTER (WHERE dist <= {PRODUCT_EPS}) AS neighbours FROM d GROUP BY p),
+core AS (SELECT p FROM n WHERE neighbours >= {seg.PRODUCTS.k}),
+near_core AS (SELECT DISTINCT d.p FROM d JOIN core ON d.q = core.p WHERE d.dist <= {PRODUCT_EPS})
+SELECT n.p AS product_id, n.neighbours,
+       CASE WHEN n.neighbours >= {seg.PRODUCTS.k} THEN 'core'
+            WHEN n.p IN (SELECT p FROM near_core) THEN 'border' ELSE 'noise' END AS role
+FROM n
+"""
