@@ -52,11 +52,12 @@ class PointSet:
         base = points.select(*g, key, *[F.col(c).cast("double").alias(c) for c in self.cols])
         null_keys = _require_valid(base, [*g, key], self.cols)
         if isinstance(base.schema[key].dataType, T.IntegralType) and null_keys == 0 and not g:
-            # Integral keys already sort like themselves; no ordering pass is needed.
-            indexed = base.withColumn("_kid", F.col(key).cast("long"))
+            # Integral keys already sort like themselves: no ordering pass, and the
+            # points are a projection of the input, with nothing new to store.
+            self.points = base.select(*g, key, F.col(key).cast("long").alias("_kid"), *self.cols)
         else:
             indexed = index_by_order(base, [*[F.col(c).asc_nulls_last() for c in g], F.col(key).asc_nulls_last()], "_kid")
-        self.points = reuse(indexed.select(*g, key, "_kid", *self.cols))
+            self.points = reuse(indexed.select(*g, key, "_kid", *self.cols))
         distinct = self.points.groupBy(*g, *self.cols).agg(
             F.min("_kid").alias("pid"), F.count(F.lit(1)).alias("w")
         )

@@ -142,3 +142,14 @@ def test_product_dbscan_fixed_radius_matches_brute_force(spark, sf001):
     assert [got[i][0] for i in ids] == list(labels)
     assert [got[i][1] for i in ids] == list(roles)
     assert [got[i][2] for i in ids] == list(counts)
+
+
+def test_labels_do_not_depend_on_row_order_or_partitions(spark, sf001):
+    points = seg.product_points(SalesTables(spark, sf001))
+    base = {r["product_id"]: (r["cluster"], r["role"]) for r in points.point_set.dbscan(0.3, 5).collect()}
+    shuffled = points.scaled.orderBy(F.rand(11)).repartition(5)
+    again = PointSet(shuffled, "product_id", seg.z_cols(seg.PRODUCTS)).dbscan(0.3, 5)
+    assert {r["product_id"]: (r["cluster"], r["role"]) for r in again.collect()} == base
+    strings = points.scaled.withColumn("product_id", F.format_string("p%06d", F.col("product_id"))).repartition(3)
+    as_text = PointSet(strings, "product_id", seg.z_cols(seg.PRODUCTS)).dbscan(0.3, 5)
+    assert {int(r["product_id"][1:]): (r["cluster"], r["role"]) for r in as_text.collect()} == base
