@@ -1,7 +1,7 @@
 """Declared schemas of the six sales extracts.
 
-Column names and types are part of the input contract: a file that differs is
-rejected before any job reads it.
+Column names and types are part of the expected input format: a file that
+differs is rejected before any job reads it.
 """
 
 from __future__ import annotations
