@@ -1,62 +1,98 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with the
-smallest id among itself and its neighbours; each round a node takes the
-smallest label of its neighbours, then jumps to its label's label. Labels only
-ever fall and stay inside the component, so at the fixpoint every node carries
-the smallest id of its component. Each round is a few equi-joins and min
-aggregations (partially aggregated, so a hub node costs one row per task), and
-its result is checkpointed to keep the plan and the lineage short.
+Every round rewires the edges in two steps. First each node connects its larger
+neighbours to its smallest one; then each node connects its smaller neighbours, and
+itself, to the smallest. Both keep the components as they are, and together they about
+halve the distance to a component's smallest node, so long chains take few rounds. At the
+end every node hangs on the smallest node of its component. A step is a minimum per node
+(aggregated before the shuffle) joined back to the edges, so hubs and large components cost
+no more than their edges.
+
+Between rounds each partition replaces its edges by stars, which are fewer. What lies
+together in a partition is thereby settled in one round.
 """
 
 from __future__ import annotations
 
-import logging
-import time
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.joins import join_on
-from tessera.session import materialize
+from tessera.session import materialize, release
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _to_smallest(around: DataFrame) -> DataFrame:
+    """(u, v, m): every edge with the smallest node among u and its neighbours."""
+    smallest = around.groupBy(F.col("u").alias("_u")).agg(F.min("v").alias("m"))
+    return around.join(smallest, F.col("u") == F.col("_u")).select("u", "v", F.least("u", "m").alias("m"))
+
 
-log = logging.getLogger(__name__)
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's edges by stars: its nodes, each with the smallest one it reaches."""
+    parts = [(b.column(0), b.column(1)) for b in batches if b.num_rows]
+    if not parts:
+        return
+    u, v = (pa.chunked_array(c).combine_chunks() for c in zip(*parts, strict=True))
+    nodes = pa.chunked_array([u, v]).unique()
+    nodes = nodes.take(pc.sort_indices(nodes))
+    a, b = (pc.index_in(c, value_set=nodes).to_numpy() for c in (u, v))
+    root = np.arange(len(nodes))
+    while True:
+        before = root.copy()
+        ra, rb = root[a], root[b]
+        np.minimum.at(root, ra, rb)
+        np.minimum.at(root, rb, ra)
+        while (root != (up := root[root])).any():
+            root = up
+        if (root == before).all():
+            break
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.RecordBatch.from_arrays([nodes.take(pa.array(moved)), nodes.take(pa.array(root[moved]))], ["u", "v"])
+
+
+def _finished(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node that has none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionAll(
+        edges.select("v", F.lit(0), F.lit(1)))
+    crossed = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1")
+    return crossed.isEmpty()
+
+
+def spanning_stars(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that has an edge; ``root`` is its component's smallest node.
+
+    ``edges`` has ``src`` and ``dst`` of one ordered type. Loops and repeated edges don't matter.
+    """
+    pairs = edges.where("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    kind = f"u {pairs.schema['u'].dataType.simpleString()}, v {pairs.schema['u'].dataType.simpleString()}"
+    current = materialize(pairs.distinct().mapInArrow(_contract, kind))
+    while not _finished(current):
+        large = _to_smallest(_both_ways(current)).where("v > u and v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        down = _to_smallest(large.distinct())
+        small = down.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionAll(
+            down.select("u", F.col("m").alias("v")))
+        following = materialize(small.where("u != v").distinct().mapInArrow(_contract, kind))
+        release(current)
+        current = following
+    roots = current.select("v").distinct()
+    return current.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(
+        roots.select(F.col("v").alias("node"), F.col("v").alias("root")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``nodes`` has a unique long column ``node``; ``edges`` has ``src`` and ``dst``
-    between listed nodes. Returns (node, root).
+    ``nodes`` has a unique column ``node``; ``edges`` has ``src`` and ``dst`` between listed
+    nodes. Returns (node, root); a node without edges is its own root.
     """
-    both = materialize(
-        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-    )
-    first = both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m"))
-    labels = materialize(
-        join_on(nodes.select("node"), first, ["node"], "left")
-        .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label"))
-    )
-    for rnd in range(max_rounds):
-        started = time.time()
-        seen = both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("lv")), "v")
-        lowest = seen.groupBy(F.col("u").alias("node")).agg(F.min("lv").alias("m"))
-        step = join_on(labels, lowest, ["node"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
-        )
-        target = step.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        hop = join_on(step, target, ["label"], null_safe=False).select(
-            "node", F.least(F.col("label"), F.col("next")).alias("label")
-        )
-        # The stored round carries its own change flag, so convergence is a scan.
-        flagged = join_on(hop, labels.withColumnRenamed("label", "old"), ["node"], null_safe=False).select(
-            "node", "label", (F.col("label") != F.col("old")).alias("changed")
-        )
-        flagged = materialize(flagged)
-        changed = flagged.where("changed").limit(1).count()
-        labels = flagged.select("node", "label")
-        log.debug("components round %d took %.2fs", rnd, time.time() - started)
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("root"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    found = spanning_stars(edges).select(F.col("node").alias("_node"), "root")
+    return nodes.select("node").join(found, F.col("node") == F.col("_node"), "left").select(
+        "node", F.coalesce("root", "node").alias("root"))

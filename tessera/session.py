@@ -52,7 +52,22 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "tessera-stages", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    stored._stage_path = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete stage tables that `materialize` wrote, once nothing reads them any more.
+
+    Frames that didn't come straight from `materialize` are left alone.
+    """
+    for df in stored:
+        path = getattr(df, "_stage_path", None)
+        if path is not None:
+            spark = df.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def reuse(df: DataFrame) -> DataFrame:
