@@ -32,7 +32,7 @@ from tessera.llm.frames import map_batches
 from tessera.llm.language import LanguageModel, classify
 from tessera.session import materialize, release
 
-SLOT_BITS = (16, 19, 20, 22)
+SLOT_BITS = (16, 18, 19, 22)
 FIRST_SLOT = np.concatenate(([0], np.cumsum([1 << b for b in SLOT_BITS])))
 PATHS = 1 << 17
 HEAD = 1 << 20
@@ -53,6 +53,18 @@ class Mixer:
     weights: np.ndarray = field(default_factory=lambda: np.full((SETS, 5), [0.0, 0.05, 0.15, 0.8, 0.0]))
     refined: np.ndarray | None = None
 
+    def __reduce__(self):
+        """Travel compressed: for a small vocabulary, nearly all slots are empty."""
+        pack = [(pa.compress(np.ascontiguousarray(a), "lz4", asbytes=True), a.shape, a.dtype.str) for a in (self.owner, self.counts)]
+        return _unpacked, (self.lengths, self.codes, *pack, self.weights, self.refined)
+
+
+def _unpacked(lengths, codes, owner, counts, weights, refined) -> Mixer:
+    arrays = [
+        np.frombuffer(pa.decompress(data, int(np.prod(shape)) * np.dtype(kind).itemsize, "lz4"), kind).reshape(shape)
+        for data, shape, kind in (owner, counts)]
+    return Mixer(lengths, codes, *arrays, weights, refined)
+
 
 def huffman(frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Length and bits of a Huffman code for every byte; the highest bit comes first."""
@@ -182,6 +194,7 @@ def count_bits(vocabulary: DataFrame, model: Mixer) -> Mixer:
         vocabulary.where("n > 0").select("word", "language", "n").mapInArrow(run, "slot int, zeros double, ones double")
         .groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow()
     )
+    shared.destroy()
     counts = np.zeros((2, FIRST_SLOT[-1]), np.float32)
     slot = found["slot"].to_numpy()
     counts[0][slot], counts[1][slot] = found["zeros"].to_numpy(), found["ones"].to_numpy()
@@ -216,6 +229,7 @@ def learn_weights(vocabulary: DataFrame, model: Mixer, rate: float = 0.01) -> Mi
         vocabulary.where("n > 0").select("word", "language", "n").mapInArrow(run, "i int, value double")
         .groupBy("i").agg(F.sum("value").alias("value")).toArrow()
     )
+    shared.destroy()
     values = np.zeros(SETS * 6 + SETS * LEVELS * 2)
     values[found["i"].to_numpy()] = found["value"].to_numpy()
     weights, mass, right = np.split(values, (SETS * 5, SETS * 6))
@@ -330,6 +344,7 @@ def score(df: DataFrame, languages: LanguageModel, text: str = "text", key: str
         map_batches(words.select("key", "language", "hash", "word"), cost, "key long, hash long, cost double")
         .join(totals, F.col("hash") == F.col("_hash")).select("key", "n", "cost"))
     release(words)
+    model.destroy()
     # Frequent words, of a bounded number, are looked up in the tasks; the others are joined.
     top = frequent(costs, HEAD).orderBy("key").toArrow()
     head = spark.sparkContext.broadcast((languages, *(top[c].to_numpy() for c in ("key", "n", "cost"))))
@@ -359,6 +374,7 @@ def score(df: DataFrame, languages: LanguageModel, text: str = "text", key: str
         df.select(F.col(key).alias("key"), F.col(text).alias("text")), look_up,
         f"`{key}` {kind}, n_tokens long, bytes long, known long, base double, cost double, rare array<long>",
     ).withColumn("row", F.monotonically_increasing_id()))
+    head.destroy()
     joined = (
         rows.select("row", F.explode("rare").alias("word")).join(costs, F.col("word") == F.col("key"))
         .groupBy(F.col("row").alias("_row"))
