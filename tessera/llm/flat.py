@@ -49,14 +49,16 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
-def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of marked positions, never crossing a text's edge.
+def runs(inside: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of marked positions, never crossing a text's edge or a position in ``cuts``.
 
     Returns the runs' starts and ends, and for each text the number of its first run
     (one entry more than there are texts).
     """
     edge = np.zeros(len(inside) + 1, dtype=bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     here = np.append(inside, False)
     before = np.concatenate(([False], inside))
     starts = np.flatnonzero(here & (edge | ~before))

@@ -138,9 +138,9 @@ def candidates(labelled: DataFrame) -> DataFrame:
         ends.join(first, F.col("label") == F.col("_label")).select("src", F.col("first").alias("dst")))
 
 
-def links(values: np.ndarray, first: np.ndarray, block: np.ndarray, similarity: float) -> np.ndarray:
-    """Matrix of the texts that are similar enough; of two blocks, only pairs across them."""
-    n = len(block)
+def links(values: np.ndarray, first: np.ndarray, similarity: float) -> np.ndarray:
+    """Matrix of the texts that are similar enough, from their distinct shingles."""
+    n = len(first) - 1
     size = np.diff(first)
     _, column, count = np.unique(values, return_inverse=True, return_counts=True)
     text = flat.owners(first)
@@ -160,8 +160,6 @@ def links(values: np.ndarray, first: np.ndarray, block: np.ndarray, similarity:
         common += part @ part.T
     near = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-3
     np.fill_diagonal(near, False)
-    if block.min() != block.max():
-        near &= block[:, None] != block[None, :]
     return near
 
 
@@ -184,7 +182,10 @@ def _compare(similarity: float):
         texts = rows["text"].combine_chunks()
         parts = [shingles(data, offsets) for _, _, data, offsets in flat.slices(texts)]
         first = np.concatenate([[0], *(np.diff(f) for _, f in parts)]).cumsum()
-        near = links(np.concatenate([v for v, _ in parts]), first, rows["block"].to_numpy(), similarity)
+        near = links(np.concatenate([v for v, _ in parts]), first, similarity)
+        if rows["i"][0] != rows["j"][0]:  # each block is compared with itself elsewhere
+            block = rows["block"].to_numpy()
+            near &= block[:, None] != block[None, :]
         linked = np.flatnonzero(near.any(1))
         if len(linked):
             ids = rows["id"].to_numpy()

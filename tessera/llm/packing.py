@@ -32,8 +32,13 @@ TRIALS = 300
 GOOD = 0.98
 
 
+IS_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
+IS_POINT = np.isin(np.arange(256), list(b".,;:!?)"))
+
+
 class WordTokenizer:
-    """A tokenizer whose tokens never reach over white space, asked once for each distinct word."""
+    """A lower-casing tokenizer whose tokens never reach over white space or from letters into
+    punctuation, asked once for each distinct part between such places."""
 
     def __init__(self, serialized: str):
         self.tokenizer = Tokenizer.from_str(serialized)
@@ -41,10 +46,14 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where each text begins in them."""
-        starts, stops, first = flat.words(data, offsets)
+        text = data.tobytes()
+        if b"<|" not in text:  # special tokens are told apart by case
+            text = text.lower()
+            data = np.frombuffer(text, np.uint8)
+        ends = np.flatnonzero(IS_LETTER[data[:-1]] & IS_POINT[data[1:]]) + 1
+        starts, stops, first = flat.runs(~flat.IS_SPACE[data], offsets, ends)
         hashes, sample, which = np.unique(flat.span_hashes(data, starts, stops), return_index=True, return_inverse=True)
         new = self.known.missing(hashes)
-        text = data.tobytes()
         spelled = [text[a:b].decode() for a, b in zip(starts[sample[new]], stops[sample[new]], strict=True)]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
         lengths = np.array([len(f) for f in found], np.int64)
