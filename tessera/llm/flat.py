@@ -3,7 +3,7 @@
 The text operators run inside ``mapInArrow``. A batch's texts already lie one after
 another in a single Arrow buffer, so instead of looping over words in Python the
 operators look at that buffer as one array, with the positions where texts and words
-begin. Batches are cut into slices of a few megabytes (always whole texts) to bound a
+begin. Batches are cut into slices of about a megabyte (always whole texts) to bound a
 task's memory. A null text counts as empty.
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form
@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True

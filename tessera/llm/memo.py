@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-MOST = 1 << 20
+MOST = 1 << 19
 
 
 class Memo:
@@ -27,7 +27,7 @@ class Memo:
     def add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Keep new hashes, given in ascending order, with their runs of ids."""
         if self.used + len(ids) > len(self.ids):
-            grown = np.zeros(2 * (self.used + len(ids)), np.int32)
+            grown = np.zeros((self.used + len(ids)) * 5 // 4, np.int32)
             grown[:self.used] = self.ids[:self.used]
             self.ids = grown
         self.ids[self.used:self.used + len(ids)] = ids

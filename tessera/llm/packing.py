@@ -70,10 +70,11 @@ def _load(serialized: str) -> WordTokenizer:
 
 
 def pieces(df: DataFrame, tokenizer: str, capacity: int = 4096, end: int = 1, text: str = "text",
-           key: str = "doc_id") -> DataFrame:
+           key: str = "doc_id", with_ids: bool = True) -> DataFrame:
     """Every document's ids and an end id, cut into pieces of at most ``capacity`` ids.
 
-    Columns: the key, piece (from 0), start (the document's ids before it), length, ids.
+    Columns: the key, piece (from 0), start (the document's ids before it), length, ids_crc32 (of
+    the ids as little-endian 32-bit numbers), and, if wanted, ids.
     ``tokenizer`` is the serialized tokenizer. A null or empty text has only the end id.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
@@ -89,27 +90,16 @@ def pieces(df: DataFrame, tokenizer: str, capacity: int = 4096, end: int = 1, te
             piece = flat.spread(np.zeros(b - a, np.int64), count)
             start = piece * capacity
             begin = first[owner] + start
+            end_of = np.minimum(first[owner + 1], begin + capacity)
+            numbers = ids.astype("<u4")
             yield {
-                key: batch.column(key)[a:b].take(pa.array(owner)), "piece": piece, "start": start,
-                "length": np.minimum(first[owner + 1] - begin, capacity),
+                key: batch.column(key)[a:b].take(pa.array(owner)), "piece": piece, "start": start, "length": end_of - begin,
+                "ids_crc32": [zlib.crc32(numbers[i:j]) for i, j in zip(begin, end_of, strict=True)],
                 "ids": pa.ListArray.from_arrays(np.append(begin, len(ids)).astype(np.int32), ids),
             }
 
     kind = df.schema[key].dataType.simpleString()
-    return map_batches(narrow(df, key, text), run, f"`{key}` {kind}, piece int, start long, length long, ids array<int>")
-
-
-def checksums(cut: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Replace each piece's ids by the CRC-32 of them as little-endian 32-bit numbers."""
-
-    def run(batch: pa.RecordBatch) -> Iterator[dict]:
-        ids = batch.column("ids")
-        edges, data = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
-        crc = np.array([zlib.crc32(data[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], np.int64)
-        yield {c: batch.column(c) for c in (key, "piece", "start", "length")} | {"ids_crc32": crc}
-
-    kind = cut.schema[key].dataType.simpleString()
-    return map_batches(cut, run, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long")
+    return map_batches(narrow(df, key, text), run, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def complete(lengths: np.ndarray, capacity: int) -> list[list[int]]:

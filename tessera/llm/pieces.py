@@ -28,7 +28,6 @@ from tessera.llm.memo import Memo
 
 MARK = "▁"
 NEVER = np.int64(1 << 40)
-SLICE = 1 << 21
 
 
 class PieceModel:
@@ -196,7 +195,7 @@ def encode(df: DataFrame, model: bytes, text: str = "text", key: str = "doc_id")
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
         own = _load(shared.value)
         texts = batch.column(text).cast(pa.string()).fill_null("")
-        for a, b, _, _ in flat.slices(texts, SLICE):
+        for a, b, _, _ in flat.slices(texts):
             ids, first = own.encode(texts[a:b].to_pylist())
             ended = np.insert(ids, first[1:], own.end).astype(np.int32)
             yield {

@@ -78,7 +78,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def packed(docs: DataFrame) -> DataFrame:
     """Pieces of documents, with a checksum of their tokens, in sequences of at most 4096."""
     tokenizer = tokenizer_file("word_bpe_49k.json").decode()
-    return packing.pack(packing.checksums(packing.pieces(docs, tokenizer)))
+    return packing.pack(packing.pieces(docs, tokenizer, with_ids=False))
 
 
 def near_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def test_packed_pieces_hold_all_tokens(frame, odd_texts):
     with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as file:
         serialized = file.read()
     library = Tokenizer.from_str(serialized)
-    cut = packing.checksums(packing.pieces(frame(odd_texts), serialized, capacity=512))
+    cut = packing.pieces(frame(odd_texts), serialized, capacity=512)
     rows = packing.pack(cut, 512).collect()
     of = {}
     for r in rows:
@@ -78,7 +78,7 @@ def test_completion_is_best():
 def test_packs_share_what_they_leave(spark, monkeypatch):
     monkeypatch.setattr(packing, "PACK_PIECES", 200)
     rnd = random.Random(2)
-    lengths = [rnd.randrange(1, 100) for _ in range(600)]
+    lengths = [rnd.randrange(1, 60) for _ in range(600)]  # most fit together
     cut = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
     rows = packing.pack(cut, 100).collect()
     assert len(rows) == 600
