@@ -36,6 +36,10 @@ from tessera.session import materialize, reuse
 CORE, BORDER, NOISE = "core", "border", "noise"
 
 
+class ZeroRadiusError(ValueError):
+    """Clustering was asked for with a radius that isn't positive."""
+
+
 class PointSet:
     """Keyed numeric points, materialized once, with their weighted distinct points.
 
@@ -128,7 +132,7 @@ class PointSet:
             pts = pts.where(F.col("_r").isNotNull() & (F.col("_r") > 0))
         else:
             if eps is None or not float(eps) > 0:
-                raise ValueError(f"DBSCAN needs a positive radius, got eps={eps!r}; pass an explicit eps")
+                raise ZeroRadiusError(f"DBSCAN needs a positive radius, got eps={eps!r}; pass an explicit eps")
             pts = self.distinct.withColumn("_r", F.lit(float(eps)))
         pairs = reuse(range_pairs(pts, "pid", self.cols, "_r", g))
         labels = label_points(pts, pairs, min_samples, g)

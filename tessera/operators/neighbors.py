@@ -284,13 +284,10 @@ def knn_distances(
     return out.select(*group_cols, "pid", F.col("rank").cast("int").alias("rank"), "distance")
 
 
-def require_points(n: int, k: int, what: str) -> None:
-    if n < k:
-        raise ValueError(f"{what}: {n} points, fewer than the {k} the neighbour search needs")
+class TooFewPointsError(ValueError):
+    """There are fewer points than neighbours asked for."""
 
 
-def log2_rounds(span: float, r0: float) -> int:
-    """Doubling rounds needed to grow ``r0`` past ``span`` (for sizing checks)."""
-    if span <= r0:
-        return 1
-    return int(math.ceil(math.log2(span / r0))) + 1
+def require_points(n: int, k: int, what: str) -> None:
+    if n < k:
+        raise TooFewPointsError(f"{what}: {n} points, fewer than the {k} the neighbour search needs")

@@ -45,8 +45,3 @@ def index_by_order(
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_part", "_local", "_offset"
     )
-
-
-def key_order(col: str) -> Column:
-    """Ascending binary order of a key with nulls last, the order clusters are numbered in."""
-    return F.col(col).asc_nulls_last()

@@ -46,11 +46,18 @@ def fit_moments(df: DataFrame, features: Sequence[str]) -> Moments:
     Two passes: the mean, then the mean squared deviation from it. This is more
     accurate than a one-pass update (a set with sigma exactly 2 gives exactly 2).
     """
-    row = df.agg(*[F.avg(F.col(f).cast("double")).alias(f"m_{f}") for f in features]).first()
+    row = df.agg(
+        *[F.avg(F.col(f).cast("double")).alias(f"m_{f}") for f in features],
+        *[(F.min(F.col(f).cast("double")) == F.max(F.col(f).cast("double"))).alias(f"c_{f}") for f in features],
+    ).first()
     means = tuple(float(row[f"m_{f}"]) if row[f"m_{f}"] is not None else 0.0 for f in features)
+    constant = [row[f"c_{f}"] for f in features]
     dev = [F.col(f).cast("double") - F.lit(m) for f, m in zip(features, means)]
     row = df.agg(*[F.avg(d * d).alias(f"v_{f}") for f, d in zip(features, dev)]).first()
-    stds = tuple(math.sqrt(float(row[f"v_{f}"])) if row[f"v_{f}"] is not None else 0.0 for f in features)
+    # The mean of equal values can be off by one bit, so their deviation isn't always 0 by itself.
+    stds = tuple(
+        0.0 if same or row[f"v_{f}"] is None else math.sqrt(float(row[f"v_{f}"])) for f, same in zip(features, constant)
+    )
     return Moments(tuple(features), means, stds)
 
 
@@ -95,14 +102,17 @@ def standardize(
     if not group_cols:
         moments = fit_moments(base, features)
         return transform(base, keys, moments, prefix), moments
-    means = base.groupBy(*group_cols).agg(*[F.avg(F.col(f).cast("double")).alias(f"_m_{f}") for f in features])
+    means = base.groupBy(*group_cols).agg(
+        *[F.avg(F.col(f).cast("double")).alias(f"_m_{f}") for f in features],
+        *[(F.min(F.col(f).cast("double")) == F.max(F.col(f).cast("double"))).alias(f"_c_{f}") for f in features],
+    )
     with_mean = join_on(base, means, list(group_cols))
     var = with_mean.groupBy(*group_cols).agg(*[
         F.avg((F.col(f).cast("double") - F.col(f"_m_{f}")) * (F.col(f).cast("double") - F.col(f"_m_{f}"))).alias(f"_v_{f}")
         for f in features
     ])
     stats = join_on(means, var, list(group_cols)).select(
-        *group_cols, *[F.col(f"_m_{f}") for f in features], *[F.sqrt(F.col(f"_v_{f}")).alias(f"_s_{f}") for f in features]
+        *group_cols, *[F.col(f"_m_{f}") for f in features], *[F.when(F.col(f"_c_{f}"), 0.0).otherwise(F.sqrt(F.col(f"_v_{f}"))).alias(f"_s_{f}") for f in features]
     )
     joined = join_on(base, stats, list(group_cols))
     out = [F.col(k) for k in keys] + [F.col(g) for g in group_cols if g not in keys]

@@ -258,42 +258,51 @@ def country_features(tables: SalesTables, lines: DataFrame | None = None) -> Dat
     return country_features_from_partials(tables.customers, tables.order_headers, per_order)
 
 
-# Reference SQL (DuckDB dialect) stating each feature table directly from the
-# extracts, used by the tests to check the plans above.
+# Reference SQL (DuckDB dialect), used by the tests to check the plans above. Each
+# aggregates the lines per entity first and then attaches the result to the entities.
 PRODUCT_FEATURES_SQL = """
-SELECT p.product_id, p.product_name,
-       CAST(SUM(ol.unit_price) AS DOUBLE) / NULLIF(COUNT(ol.unit_price), 0) AS avg_price,
-       COUNT(DISTINCT ol.order_id) AS order_count,
-       CAST(SUM(ol.quantity) AS DOUBLE) / NULLIF(COUNT(ol.quantity), 0) AS avg_quantity_per_order,
-       COUNT(DISTINCT oh.customer_id) AS unique_customers
-FROM products p
-LEFT JOIN order_lines ol ON p.product_id = ol.product_id
-LEFT JOIN order_headers oh ON ol.order_id = oh.order_id
-GROUP BY p.product_id, p.product_name
+WITH sold AS (
+  SELECT product_id, avg(unit_price) AS price, count(DISTINCT order_id) AS orders, avg(quantity) AS quantity
+  FROM order_lines GROUP BY ALL
+), buyers AS (
+  SELECT product_id, count(*) AS n
+  FROM (SELECT DISTINCT product_id, customer_id FROM order_lines JOIN order_headers USING (order_id))
+  WHERE customer_id IS NOT NULL GROUP BY ALL
+)
+SELECT product_id, product_name, price AS avg_price, coalesce(orders, 0) AS order_count,
+       quantity AS avg_quantity_per_order, coalesce(n, 0) AS unique_customers
+FROM products LEFT JOIN sold USING (product_id) LEFT JOIN buyers USING (product_id)
 """
 
 SUPPLIER_FEATURES_SQL = """
-SELECT s.supplier_id, s.company_name,
-       COUNT(DISTINCT p.product_id) AS product_count,
-       CAST(COALESCE(SUM(ol.quantity), 0) AS BIGINT) AS total_sales,
-       COALESCE(CAST(SUM(p.unit_price) AS DOUBLE) / NULLIF(COUNT(p.unit_price), 0), 0.0) AS avg_price,
-       COUNT(DISTINCT ol.order_id) AS customer_count
-FROM suppliers s
-LEFT JOIN products p ON s.supplier_id = p.supplier_id
-LEFT JOIN order_lines ol ON p.product_id = ol.product_id
-GROUP BY s.supplier_id, s.company_name
+WITH sold AS (
+  SELECT product_id, count(*) AS lines, sum(quantity) AS units FROM order_lines GROUP BY ALL
+), owned AS (
+  -- An unsold product weighs as much as one line.
+  SELECT supplier_id, count(*) AS products, sum(units) AS units,
+         CAST(sum(unit_price * coalesce(lines, 1)) AS DOUBLE)
+           / sum(coalesce(lines, 1)) FILTER (unit_price IS NOT NULL) AS price
+  FROM products LEFT JOIN sold USING (product_id) GROUP BY ALL
+), ordered AS (
+  SELECT supplier_id, count(DISTINCT order_id) AS orders
+  FROM order_lines JOIN products USING (product_id) GROUP BY ALL
+)
+SELECT supplier_id, company_name, coalesce(products, 0) AS product_count,
+       CAST(coalesce(units, 0) AS BIGINT) AS total_sales, coalesce(price, 0.0) AS avg_price,
+       coalesce(orders, 0) AS customer_count
+FROM suppliers LEFT JOIN owned USING (supplier_id) LEFT JOIN ordered USING (supplier_id)
 """
 
 COUNTRY_FEATURES_SQL = """
-SELECT c.country,
-       COUNT(DISTINCT oh.order_id) AS total_orders,
-       CAST(SUM(ol.unit_price * ol.quantity) AS DOUBLE) / NULLIF(COUNT(ol.unit_price * ol.quantity), 0)
-           AS avg_order_amount,
-       CAST(SUM(ol.quantity) AS DOUBLE) / NULLIF(COUNT(ol.quantity), 0) AS avg_products_per_order
-FROM customers c
-JOIN order_headers oh ON c.customer_id = oh.customer_id
-JOIN order_lines ol ON oh.order_id = ol.order_id
-GROUP BY c.country
+WITH per_order AS (
+  SELECT order_id, sum(unit_price * quantity) AS amount, count(unit_price * quantity) AS priced,
+         sum(quantity) AS units, count(quantity) AS counted
+  FROM order_lines GROUP BY ALL
+)
+SELECT country, count(*) AS total_orders,
+       CAST(sum(amount) AS DOUBLE) / nullif(sum(priced), 0) AS avg_order_amount,
+       CAST(sum(units) AS DOUBLE) / nullif(sum(counted), 0) AS avg_products_per_order
+FROM per_order JOIN order_headers USING (order_id) JOIN customers USING (customer_id) GROUP BY ALL
 """
 
 SALES_LINES_SQL = """

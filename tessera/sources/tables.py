@@ -21,12 +21,16 @@ class SchemaMismatchError(ValueError):
     """An extract's columns or types differ from its declared schema."""
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir``: ``name.parquet`` or a folder ``name``."""
-    file_path = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.exists(file_path) or "://" in base_dir:
-        return file_path
-    return os.path.join(base_dir, name)
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``base_dir``: a folder ``name`` if there is one, else ``name.parquet``.
+
+    Spark's file system is asked, so this holds for shared stores as well as local paths.
+    """
+    folder = f"{base_dir.rstrip('/')}/{name}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return folder
+    return f"{folder}.parquet"
 
 
 def _shape(schema) -> list[tuple[str, str]]:
@@ -44,7 +48,7 @@ def check_schema(found, declared, name: str) -> None:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one sales extract with its declared schema after checking the file's schema."""
     declared = SALES_SCHEMAS[name]
-    path = table_path(base_dir, name)
+    path = table_path(spark, base_dir, name)
     found = spark.read.parquet(path).schema
     check_schema(found, declared, name)
     return spark.read.schema(declared).parquet(path)

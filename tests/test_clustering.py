@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from tessera.functions.columns import round_half_even
+from tessera.operators import components
 from tessera.operators.dbscan import PointSet
 from tessera.operators.knee import knee_points
 from tessera.operators.scaling import standardize
@@ -33,6 +34,29 @@ def test_standardize_population_sigma(spark):
     assert [r["z_x"] for r in flat.collect()] == [0.0, 0.0, 0.0]
 
 
+def test_constant_features_scale_to_zero(spark):
+    """The mean of three times 0.1 isn't 0.1, but the feature is still constant."""
+    rows = spark.createDataFrame([(i, "g", 0.1) for i in range(3)], "id int, g string, x double")
+    scaled, moments = standardize(rows, ["id"], ["x"])
+    assert [r["z_x"] for r in scaled.collect()] == [0.0, 0.0, 0.0]
+    assert rows.select(moments.scaled("x", F.col("x") * 2).alias("z")).first()["z"] == 0.0
+    grouped, _ = standardize(rows, ["id"], ["x"], group_cols=["g"])
+    assert [r["z_x"] for r in grouped.collect()] == [0.0, 0.0, 0.0]
+
+
+@pytest.mark.parametrize("contract", [True, False])
+def test_components_of_long_chain(spark, monkeypatch, contract):
+    """The smallest node stands at the far end; with and without joining up partitions first."""
+    if not contract:
+        monkeypatch.setattr(components, "_contract", lambda batches: batches)
+    n = 1000 if contract else 60
+    chain = [(i, i + 1) for i in range(1, n)] + [(n, 0)] + [(5000, 5001), (7, 7)]
+    edges = spark.createDataFrame(chain, "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in [*range(n + 1), 5000, 5001, 9000]], "node long")
+    roots = {r["node"]: r["root"] for r in components.connected_components(nodes, edges).collect()}
+    assert roots == {i: 0 for i in range(n + 1)} | {5000: 5000, 5001: 5000, 9000: 9000}
+
+
 def test_round_half_even_like_scaled_doubles(spark):
     df = spark.createDataFrame([(v,) for v in [0.125, 2.675, 2.665, 1.015, 0.575]], "v double")
     got = [r[0] for r in df.select(round_half_even(F.col("v"), 2)).collect()]
