@@ -31,7 +31,10 @@ from tessera.session import materialize, release
 SHINGLE = 5
 TREES = 32
 LONGEST_PREFIX = 12
-BLOCK_SHINGLES = 1 << 18
+#: A block's shingles, each text counting as `TEXT_COST` more: this bounds both the shingles that a
+#: task compares and the texts, whose number squared is the size of its matrices.
+BLOCK_SHINGLES = 1 << 17
+TEXT_COST = 256
 HASH_BITS = 44
 
 
@@ -151,14 +154,17 @@ def links(values: np.ndarray, first: np.ndarray, similarity: float) -> np.ndarra
     order = np.argsort(column, kind="stable")
     column, text = column[order], text[order]
     common = np.zeros((n, n), np.float32)
-    width = max(256, (1 << 22) // n)
+    width = max(256, (1 << 21) // n)
     total = int((count > 1).sum())
     for a in range(0, total, width):
         i, j = np.searchsorted(column, (a, a + width))
         part = np.zeros((n, min(width, total - a)), np.float32)
         part[text[i:j], column[i:j] - a] = 1
         common += part @ part.T
-    near = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-3
+    # c >= s * (a + b - c), written so that only one more matrix is made.
+    common *= np.float32(1 + similarity)
+    scaled = (similarity * size).astype(np.float32)
+    near = common + np.float32(0.01) >= scaled[:, None] + scaled[None, :]
     np.fill_diagonal(near, False)
     return near
 
@@ -234,7 +240,7 @@ def classes(df: DataFrame, text: str = "text", key: str = "doc_id", similarity:
     clusters = materialize(spanning_stars(candidates(chosen)).select("node", F.col("root").alias("cluster")))
 
     member = clusters.join(sets, F.col("node") == F.col("first")).select("node", "cluster", "n", "copies")
-    blocks = member.groupBy(F.col("cluster").alias("_cluster")).agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    blocks = member.groupBy(F.col("cluster").alias("_cluster")).agg(F.ceil(F.sum(F.col("n") + TEXT_COST) / BLOCK_SHINGLES).alias("blocks"))
     placed = member.join(blocks, F.col("cluster") == F.col("_cluster")).select(
         "node", "cluster", "copies", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
     # A block meets itself (only if it is alone, or as i = j) and every other block.
