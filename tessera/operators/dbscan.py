@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.joins import join_on
-from tessera.operators.components import connected_components
-from tessera.operators.neighbors import knn_distances, range_pairs
+from tessera.operators.cells import cluster_cores, core_points
+from tessera.operators.neighbors import knn_distances, range_join
 from tessera.operators.ranking import index_by_order
 from tessera.session import materialize, reuse
 
@@ -118,8 +118,8 @@ class PointSet:
 
     # -- clustering ----------------------------------------------------------
 
-    def dbscan(self, eps, min_samples: int) -> DataFrame:
-        """Label every key: (groups..., key, cluster, role, neighbours).
+    def dbscan(self, eps, min_samples: int, counts: bool = False) -> DataFrame:
+        """Label every key: (groups..., key, cluster, role), and neighbours if ``counts`` is set.
 
         ``eps`` is a positive float, or a DataFrame (groups..., eps) giving each
         group its own radius; groups with a null or non-positive radius are all
@@ -134,62 +134,43 @@ class PointSet:
             if eps is None or not float(eps) > 0:
                 raise ZeroRadiusError(f"DBSCAN needs a positive radius, got eps={eps!r}; pass an explicit eps")
             pts = self.distinct.withColumn("_r", F.lit(float(eps)))
-        pairs = reuse(range_pairs(pts, "pid", self.cols, "_r", g))
-        labels = label_points(pts, pairs, min_samples, g)
-        joined = join_on(self.members.select(*g, self.key, "pid"),
-                         labels.select("pid", "cluster", "role", "neighbours"), ["pid"], "left")
+        labels = label_points(pts, self.cols, "_r", min_samples, g)
+        if counts:
+            labels = join_on(labels, neighbour_counts(pts, self.cols, "_r", g), ["pid"], null_safe=False)
+        extra = ["neighbours"] if counts else []
+        joined = join_on(self.members.select(*g, self.key, "pid"), labels.select("pid", "cluster", "role", *extra),
+                         ["pid"], "left", null_safe=False)
         return joined.select(
             *g,
             self.key,
             F.coalesce(F.col("cluster"), F.lit(-1)).cast("long").alias("cluster"),
             F.coalesce(F.col("role"), F.lit(NOISE)).alias("role"),
-            F.col("neighbours").cast("long").alias("neighbours"),
+            *extra,
         )
 
 
-def label_points(pts: DataFrame, pairs: DataFrame, min_samples: int, g: Sequence[str]) -> DataFrame:
-    """DBSCAN labels of weighted distinct points from their within-eps pairs.
+def neighbour_counts(pts: DataFrame, cols: Sequence[str], radius: str, g: Sequence[str]) -> DataFrame:
+    """(pid, neighbours): the points within the radius, itself included. Pairs are counted, not stored."""
+    near = range_join(pts, pts, "pid", cols, radius, g, target_extra=["w"])
+    return near.groupBy(F.col("src").alias("pid")).agg(F.sum("w").cast("long").alias("neighbours"))
 
-    ``pts`` is (groups..., pid, w, ...); ``pairs`` is (groups..., src, dst). Returns
-    (groups..., pid, neighbours, role, cluster).
-    """
+
+def label_points(pts: DataFrame, cols: Sequence[str], radius: str, min_samples: int, g: Sequence[str]) -> DataFrame:
+    """DBSCAN labels (pid, role, cluster) of weighted distinct points (groups..., pid, w, cols..., radius)."""
     g = list(g)
-    adj = pairs.select(*g, F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        pairs.select(*g, F.col("dst").alias("a"), F.col("src").alias("b"))
-    )
-    weights = pts.select(F.col("pid").alias("b"), F.col("w").alias("wb"))
-    near = adj.join(weights, "b").groupBy(F.col("a").alias("pid")).agg(F.sum("wb").alias("_others"))
-    counted = join_on(pts.select(*g, "pid", "w"), near, ["pid"], "left").select(
-        *g, "pid", (F.col("w") + F.coalesce(F.col("_others"), F.lit(0))).alias("neighbours")
-    )
-    counted = reuse(counted.withColumn("is_core", F.col("neighbours") >= F.lit(min_samples)))
-    core = counted.where("is_core").select(*g, "pid")
-    core_ids = core.select(F.col("pid").alias("id"))
-    core_edges = (
-        pairs.join(core_ids.withColumnRenamed("id", "src"), "src", "left_semi")
-        .join(core_ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-        .select("src", "dst")
-    )
-    roots = connected_components(core.select(F.col("pid").alias("node")), core_edges)
-    core_roots = join_on(core, roots.select(F.col("node").alias("pid"), "root"), ["pid"])
-    numbered = reuse(index_by_order(
-        core_roots.select(*g, "root").distinct(), [F.col("root").asc()], "cluster", g
-    ))
-    core_labels = join_on(core_roots.select(*g, "pid", "root"), numbered, [*g, "root"]).select("pid", "cluster")
-    # border points: the smallest cluster number among adjacent cores
-    border = (
-        adj.join(core_labels.withColumnRenamed("pid", "b"), "b")
-        .groupBy(F.col("a").alias("pid"))
-        .agg(F.min("cluster").alias("_bc"))
-    )
-    out = join_on(join_on(counted, core_labels, ["pid"], "left"), border, ["pid"], "left")
-    return out.select(
-        *g,
-        "pid",
-        "neighbours",
-        F.when(F.col("is_core"), F.lit(CORE)).when(F.col("_bc").isNotNull(), F.lit(BORDER)).otherwise(F.lit(NOISE)).alias("role"),
-        F.when(F.col("is_core"), F.col("cluster")).when(F.col("_bc").isNotNull(), F.col("_bc")).otherwise(F.lit(-1)).alias("cluster"),
-    )
+    marked = materialize(core_points(pts, cols, radius, min_samples, g))
+    cores = marked.where("is_core")
+    rooted = materialize(join_on(cores.select(*g, "pid", *cols, radius), cluster_cores(cores, cols, radius, g), ["pid"], null_safe=False))
+    numbered = index_by_order(rooted.select(*g, "root").distinct(), [F.col("root").asc()], "cluster", g)
+    # A root belongs to one group, so it identifies the cluster by itself.
+    labelled = join_on(rooted, numbered.select("root", "cluster"), ["root"], null_safe=False)
+    # Border points take the smallest cluster number among the core points around them.
+    others = marked.where("not is_core").select(*g, "pid", *cols, radius)
+    reached = range_join(others, labelled, "pid", cols, radius, g, target_extra=["cluster"])
+    border = reached.groupBy(F.col("src").alias("pid")).agg(F.min("cluster").alias("cluster"))
+    rest = join_on(others.select("pid"), border, ["pid"], "left", null_safe=False)
+    return labelled.select("pid", F.lit(CORE).alias("role"), "cluster").unionByName(rest.select(
+        "pid", F.when(F.col("cluster").isNull(), NOISE).otherwise(BORDER).alias("role"), F.coalesce("cluster", F.lit(-1)).alias("cluster")))
 
 
 def _require_valid(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> int:

@@ -59,12 +59,10 @@ def _with_cells(df: DataFrame, cols: Sequence[str], radius_col: str, prefix: str
     )
 
 
-def _explode_offsets(df: DataFrame, prefix: str, dims: int, half: bool) -> DataFrame:
-    offsets = _offsets(dims, half)
-    arr = F.array(
-        *[F.struct(*[F.lit(v).alias(f"o{j}") for j, v in enumerate(o)], F.lit(not any(o)).alias("same"))
-          for o in offsets]
-    )
+def explode_offsets(df: DataFrame, prefix: str, dims: int, half: bool) -> DataFrame:
+    # One expression text: thousands of single literals take seconds to hand over to Spark.
+    rows = (", ".join([*(f"{v} AS o{j}" for j, v in enumerate(o)), f"{not any(o)} AS same"]) for o in _offsets(dims, half))
+    arr = F.expr(f"array({', '.join(f'struct({row})' for row in rows)})")
     exploded = df.select("*", F.explode(arr).alias("_off"))
     return exploded.select(
         *[c for c in df.columns if not c.startswith(prefix)],
@@ -94,7 +92,7 @@ def range_pairs(
     dims = grid_dims(cols, max_grid_dims)
     cells = _cell_cols("_c", dims)
     base = _with_cells(points.select(*group_cols, id_col, *cols, radius_col), cols, radius_col, "_c", dims)
-    probe = _explode_offsets(base, "_c", dims, half=True)
+    probe = explode_offsets(base, "_c", dims, half=True)
     a = probe.select(
         *[F.col(g).alias(f"_ga{i}") for i, g in enumerate(group_cols)],
         F.col(id_col).alias("_ida"),
@@ -143,7 +141,7 @@ def range_join(
     dims = grid_dims(cols, max_grid_dims)
     cells = _cell_cols("_c", dims)
     pb = _with_cells(probes.select(*group_cols, id_col, *cols, radius_col), cols, radius_col, "_c", dims)
-    probe = _explode_offsets(pb, "_c", dims, half=False)
+    probe = explode_offsets(pb, "_c", dims, half=False)
     a = probe.select(
         *[F.col(g).alias(f"_ga{i}") for i, g in enumerate(group_cols)],
         F.col(id_col).alias("_ida"),
@@ -175,7 +173,7 @@ def range_join(
     return joined.where(F.col("distance") <= F.col("_ra")).drop("_ra")
 
 
-def _initial_radius(distinct: DataFrame, cols: Sequence[str], k: int, group_cols: Sequence[str]) -> DataFrame:
+def initial_radius(distinct: DataFrame, cols: Sequence[str], k: int, group_cols: Sequence[str]) -> DataFrame:
     """Per-group starting radius: the side of a box expected to hold about k points.
 
     The density is estimated from the interquartile box, which holds about half
@@ -200,8 +198,7 @@ def _initial_radius(distinct: DataFrame, cols: Sequence[str], k: int, group_cols
     diagonal = F.sqrt(sum((s * s for s in spans[1:]), spans[0] * spans[0]))
     half = F.greatest(F.col("_n") / F.lit(2.0), F.lit(1.0))
     r0 = F.exp((log_vol + F.log(F.lit(float(k))) - F.log(half)) / F.greatest(live, F.lit(1.0)))
-    # Never start above the widest span, nor more than ten doublings below it.
-    r0 = F.when(widest > 0, F.greatest(F.least(r0, widest), widest / F.lit(1024.0))).otherwise(F.lit(1.0))
+    r0 = F.when(widest > 0, F.least(r0, widest)).otherwise(F.lit(1.0))
     return stats.select(*group_cols, r0.alias("_r0"), diagonal.alias("_diag"), F.col("_n"))
 
 
@@ -210,10 +207,8 @@ def knn_distances(
     cols: Sequence[str],
     k: int,
     group_cols: Sequence[str] = (),
-    max_rounds: int = 64,
     max_grid_dims: int = 4,
     probes: DataFrame | None = None,
-    final_pairs: int = 1_000_000,
     growth: float = 4.0,
 ) -> DataFrame:
     """Distances from each weighted distinct point to its k nearest points, itself first.
@@ -224,28 +219,25 @@ def knn_distances(
     must hold at least k points in total. ``probes`` (rows of ``distinct``)
     limits which points are searched for; they are still compared with all.
 
-    Once at most 1% of the points are still searching and they, times the points
-    they are compared with, come to ``final_pairs`` or fewer, one last round at
-    the diagonal of the bounding box (which holds every point) finishes them
-    exactly; this bounded round never pairs up the whole table.
+    The search ends when every point has found k points, at the latest when the
+    radius spans the box around all points of the group.
     """
-    r0 = _initial_radius(distinct, cols, k, group_cols)
+    r0 = initial_radius(distinct, cols, k, group_cols)
     if group_cols:
         pts = join_on(distinct, r0, group_cols)
     else:
         row = r0.first()
         pts = distinct.withColumn("_r0", F.lit(float(row["_r0"]))).withColumn("_diag", F.lit(float(row["_diag"])))
     pts = reuse(pts)
-    total = int(r0.agg(F.sum("_n")).first()[0] or 0)
+    # Each group's radius grows at one rate, so the widest group needs the most rounds.
+    widest = float(r0.agg(F.max(F.col("_diag") / F.col("_r0"))).first()[0] or 0)
+    covering = max(0, math.ceil(math.log(max(widest, 1.0), growth))) + 1
     pending = None if probes is None else probes.select(*group_cols, "pid")
-    last = False
     done: list[DataFrame] = []
-    for rnd in range(max_rounds):
+    for rnd in range(covering + 1):
         started = time.time()
         # Probes and targets share the round's radius, so they share one grid.
         radius = F.col("_r0") * F.lit(float(growth) ** rnd)
-        if last:
-            radius = F.greatest(radius, F.col("_diag") * F.lit(CELL_SLACK), F.lit(1e-9))
         targets = pts.withColumn("_r", radius)
         probe = targets if pending is None else join_on(targets, pending, ["pid", *group_cols], "left_semi")
         cand = range_join(probe, targets, "pid", cols, "_r", group_cols, target_extra=["w"], max_grid_dims=max_grid_dims)
@@ -273,11 +265,8 @@ def knn_distances(
         log.debug("k-nearest round %d took %.2fs, %d points left", rnd, time.time() - started, left)
         if left == 0:
             break
-        if last:
-            raise RuntimeError("k-nearest search: points left after the all-covering round")
-        last = left * total <= final_pairs and left * 100 <= total
     else:
-        raise RuntimeError("k-nearest search did not finish; is every group at least k points?")
+        raise TooFewPointsError(f"k-nearest search: a group has fewer than {k} points")
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

@@ -254,7 +254,7 @@ def product_eps_neighbors(spark: SparkSession, base_dir: str, eps: float = PRODU
 
 
 def product_dbscan_roles(spark: SparkSession, base_dir: str, eps: float = PRODUCT_EPS) -> DataFrame:
-    labels = seg.product_points(_tables(spark, base_dir)).point_set.dbscan(eps, seg.PRODUCTS.k)
+    labels = seg.product_points(_tables(spark, base_dir)).point_set.dbscan(eps, seg.PRODUCTS.k, counts=True)
     return labels.select("product_id", "neighbours", "role")
 
 

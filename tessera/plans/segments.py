@@ -125,7 +125,7 @@ class Segmentation:
 
     points: Points
     radius: Radius
-    labels: DataFrame  # key, cluster, role, neighbours
+    labels: DataFrame  # key, cluster, role
 
     @property
     def labelled(self) -> DataFrame:

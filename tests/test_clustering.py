@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from tessera.functions.columns import round_half_even
-from tessera.operators import components
+from tessera.operators import components, neighbors
 from tessera.operators.dbscan import PointSet
 from tessera.operators.knee import knee_points
 from tessera.operators.scaling import standardize
@@ -114,6 +114,35 @@ def test_dbscan_fixtures(spark, xs, eps, k, labels):
     assert [kd[i] for i in range(len(xs))] == list(want)
 
 
+def test_long_chain_is_one_cluster(spark):
+    """The smallest key stands at the far end of the chain."""
+    xs = [*range(1, 1000), 0]
+    chain = points_df(spark, [float(x) for x in xs]).withColumn("id", F.when(F.col("x") == 999, -1).otherwise(F.col("id")))
+    assert {r["cluster"] for r in PointSet(chain, "id", ["x"]).dbscan(1.0, 3).collect()} == {0}
+
+
+@pytest.mark.parametrize("gap,clusters", [(1.0, 1), (1.0 + 1e-9, 2)])
+def test_dense_clusters_a_radius_apart(spark, gap, clusters):
+    """Two dense curves that come as close as the radius at one point only."""
+    t = np.linspace(-1, 1, 201)
+    xs = np.concatenate([np.column_stack([t, -t * t]), np.column_stack([t, gap + t * t])])
+    got = {r["id"]: r["cluster"] for r in PointSet(points_df(spark, xs, ("x", "y")), "id", ["x", "y"]).dbscan(1.0, 4).collect()}
+    labels, _, _ = bf.dbscan(xs, 1.0, 4)
+    assert [got[i] for i in range(len(xs))] == list(labels)
+    assert len(set(labels)) == clusters
+
+
+def test_first_search_round_is_near_linear(spark):
+    """A few far points must not widen the radius at which a dense middle is searched."""
+    rng = np.random.default_rng(1)
+    n = 4000
+    xs = np.concatenate([rng.normal(size=(n, 2)) * 1e-3, [[1e3, 0], [0, 1e3], [-1e3, -1e3]]])
+    distinct = points_df(spark, xs, ("x", "y")).select(F.col("id").alias("pid"), F.lit(1).cast("long").alias("w"), "x", "y")
+    start = neighbors.initial_radius(distinct, ["x", "y"], 5, []).first()["_r0"]
+    pts = distinct.withColumn("_r", F.lit(float(start)))
+    assert neighbors.range_join(pts, pts, "pid", ["x", "y"], "_r").count() < 50 * n
+
+
 def test_dbscan_rejects_zero_radius(spark):
     ps = PointSet(points_df(spark, [1, 2, 3]), "id", ["x"])
     with pytest.raises(ValueError, match="radius"):
@@ -158,7 +187,7 @@ def test_country_segments_match_brute_force(spark, sf001):
 def test_product_dbscan_fixed_radius_matches_brute_force(spark, sf001):
     points = seg.product_points(SalesTables(spark, sf001))
     ps = points.point_set
-    got = {r["product_id"]: (r["cluster"], r["role"], r["neighbours"]) for r in ps.dbscan(0.3, 5).collect()}
+    got = {r["product_id"]: (r["cluster"], r["role"], r["neighbours"]) for r in ps.dbscan(0.3, 5, counts=True).collect()}
     z = points.scaled.orderBy("product_id").toPandas()
     x = z[seg.z_cols(seg.PRODUCTS)].to_numpy()
     labels, roles, counts = bf.dbscan(x, 0.3, 5)
