@@ -206,3 +206,27 @@ def test_labels_do_not_depend_on_row_order_or_partitions(spark, sf001):
     strings = points.scaled.withColumn("product_id", F.format_string("p%06d", F.col("product_id"))).repartition(3)
     as_text = PointSet(strings, "product_id", seg.z_cols(seg.PRODUCTS)).dbscan(0.3, 5)
     assert {int(r["product_id"][1:]): (r["cluster"], r["role"]) for r in as_text.collect()} == base
+
+
+def test_grouped_segmentation_matches_brute_force_per_group(spark):
+    """Every group has its own scaling and radius; a null group counts, and a tiny one is all noise."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for group, size in (("a", 40), ("b", 25), (None, 30), ("tiny", 2)):
+        xs = np.concatenate([rng.normal(size=(size - size // 3, 3)), rng.normal(size=(size // 3, 3)) * 0.3 + 6])
+        rows += [(group, len(rows) + i, *map(float, x)) for i, x in enumerate(xs)]
+    names = seg.COUNTRIES.features
+    table = spark.createDataFrame(
+        [(g, f"k{i:04d}", *x) for g, i, *x in rows], "g string, country string, " + ", ".join(f"{n} double" for n in names))
+    labels, radii = seg.grouped_segmentation(table, seg.COUNTRIES, ["g"])
+    got = {r["country"]: r["cluster"] for r in labels.collect()}
+    eps = {r["g"]: r["eps"] for r in radii.collect()}
+    for group in ("a", "b", None):
+        members = [r for r in rows if r[0] == group]
+        x = bf.standardize(np.array([r[2:] for r in members]))
+        curve = np.sort(bf.knn(x, 3)[:, 2])
+        knee = bf.knee(curve)[1]
+        assert eps[group] == pytest.approx(curve.mean() if knee is None else knee, rel=1e-12)
+        want, _, _ = bf.dbscan(x, eps[group], 3)
+        assert [got[f"k{r[1]:04d}"] for r in members] == list(want)
+    assert {got[f"k{r[1]:04d}"] for r in rows if r[0] == "tiny"} == {-1}
