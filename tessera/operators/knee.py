@@ -4,7 +4,7 @@ With the curve y[0..n-1] ascending, walk from the largest value:
 ``d[i] = (1 - (y[n-1-i] - min) / (max - min)) - i / (n-1)``. A local maximum of d
 (an end uses itself as its missing neighbour) arms a threshold
 ``T = d[m] - S / (n-1)`` at m; a local minimum resets T to 0. The first i from the
-first maximum on whose successor drops below T stops the walk, and the knee is at
+first maximum on whose successor drops below T (by more than rounding) stops the walk, and the knee is at
 index n-1-m, with eps = y[n-1-m]. A flat or one-point curve has no knee.
 
 The walk is sequential, but its state at i only depends on the last maximum and
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tessera.functions.joins import join_on
 
 DEFAULT_BLOCK = 1 << 18
+# Values this close to the threshold equal it: rounding doesn't decide where a walk stops.
+TIE = 1e-9
 
 
 def knee_points(
@@ -94,7 +96,7 @@ def knee_points(
         F.col("mx.d") - F.lit(float(sensitivity)) / (F.col("_n") - 1).cast("double")
     )
     stops = state.where(
-        F.col("mx").isNotNull() & (F.col("_i") <= F.col("_n") - 2) & (F.col("_dn") < thr)
+        F.col("mx").isNotNull() & (F.col("_i") <= F.col("_n") - 2) & (F.col("_dn") < thr - TIE)
     ).groupBy(*g).agg(F.min_by(F.struct(F.col("mx.i").alias("m"), F.col("mx.y").alias("y")), F.col("_i")).alias("_stop"))
     joined = join_on(stats.select(*g, "_n"), stops, g, "left")
     return joined.select(

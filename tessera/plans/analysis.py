@@ -69,6 +69,24 @@ def outliers(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     return labelled.where(F.col("cluster") == -1).select(*columns)
 
 
+def outlier_causes(entity: str, key: str, features: Sequence[str], values: DataFrame, scaled: DataFrame,
+                   labels: DataFrame) -> DataFrame:
+    """Per row labelled -1, the feature whose scaled value lies farthest from 0 (the first of equals).
+
+    Returns (entity, entity_key, cause, value, z); ``value`` is the feature unscaled, 0 for a missing one.
+    """
+    unusual = join_on(scaled, labels.where(F.col("cluster") == -1).select(key), [key])
+    both = join_on(unusual, values.select(key, *features), [key])
+    farthest = F.greatest(*[F.abs(F.col(f"z_{f}")) for f in features])
+    cause = F.coalesce(*[
+        F.when(F.abs(F.col(f"z_{f}")) >= farthest - 1e-9, F.struct(
+            F.lit(f).alias("cause"), F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias("value"),
+            F.col(f"z_{f}").alias("z")))
+        for f in features])
+    return both.select(F.lit(entity).alias("entity"), F.col(key).cast("string").alias("entity_key"), cause.alias("_c")).select(
+        "entity", "entity_key", "_c.*")
+
+
 def cluster_members(labelled: DataFrame, name_col: str, count_name: str, list_name: str) -> DataFrame:
     """Per cluster: caption, member count and member names sorted by code point, null last."""
     name = F.col(name_col)

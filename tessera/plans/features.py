@@ -16,10 +16,13 @@ a double.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import exact_mean
+from tessera.functions.joins import join_on
 from tessera.sources.tables import SalesTables
 
 PRODUCT_FEATURES = ["avg_price", "order_count", "avg_quantity_per_order", "unique_customers"]
@@ -153,15 +156,18 @@ def supplier_line_partials(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def supplier_features_from_partials(
-    suppliers: DataFrame, products: DataFrame, per_product: DataFrame, pairs: DataFrame
+    suppliers: DataFrame, products: DataFrame, per_product: DataFrame, pairs: DataFrame,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Supplier features from per-product totals and distinct (product, order) pairs.
 
     A product weighs in the mean list price once per stored line, or once when it
     has none, exactly as if every line were joined to its product. Suppliers with
-    no products or sales keep their row with zeros.
+    no products or sales keep their row with zeros. With ``extra_keys``, columns of the
+    products, there is one row per supplier and each of their values among its products.
     """
-    owned = products.select("product_id", "supplier_id", "unit_price").where(
+    extra = list(extra_keys)
+    owned = products.select("product_id", "supplier_id", "unit_price", *extra).where(
         F.col("supplier_id").isNotNull()
     )
     weighted = owned.join(per_product, "product_id", "left").select(
@@ -170,24 +176,23 @@ def supplier_features_from_partials(
         F.col("qty_sum"),
         F.when(F.col("unit_price").isNotNull(), F.greatest(F.coalesce("line_n", F.lit(0)), F.lit(1))).alias("w"),
         F.col("unit_price"),
+        *extra,
     )
-    per_supplier = weighted.groupBy("supplier_id").agg(
+    per_supplier = weighted.groupBy("supplier_id", *extra).agg(
         F.count_distinct("product_id").alias("product_count"),
         F.sum("qty_sum").alias("total_sales"),
         F.sum(F.col("unit_price") * F.col("w")).alias("price_wsum"),
         F.sum("w").alias("price_w"),
     )
     orders = (
-        pairs.join(owned.select("product_id", "supplier_id"), "product_id")
-        .groupBy("supplier_id")
+        pairs.join(owned.select("product_id", "supplier_id", *extra), "product_id")
+        .groupBy("supplier_id", *extra)
         .agg(F.count_distinct("order_id").alias("customer_count"))
     )
-    joined = (
-        suppliers.select("supplier_id", "company_name")
-        .join(per_supplier, "supplier_id", "left")
-        .join(orders, "supplier_id", "left")
-    )
+    totals = join_on(per_supplier, orders, ["supplier_id", *extra], "left", null_safe=bool(extra))
+    joined = suppliers.select("supplier_id", "company_name").join(totals, "supplier_id", "inner" if extra else "left")
     return joined.select(
+        *extra,
         "supplier_id",
         "company_name",
         F.coalesce("product_count", F.lit(0)).cast("long").alias("product_count"),

@@ -24,6 +24,8 @@ from tessera.plans import analysis as an
 from tessera.plans import features as feat
 from tessera.plans import quality as qa
 from tessera.plans import segments as seg
+from tessera.plans.baskets import companion_lift
+from tessera.plans.customers import CUSTOMER_FEATURES, country_names, customer_features
 from tessera.session import reuse, work_dir
 from tessera.sources.tables import SalesTables, store_sales_tables
 
@@ -34,6 +36,8 @@ COUNTRY_EPS = 1.0
 # The ten radii of the product sweep: the doubles nearest 0.1, 0.2, ..., 1.0.
 SWEEP_EPS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
 SWEEP_K = list(range(2, 11))
+BASKETS = seg.Preset("product basket", "product_id", ("avg_lift",), 5, False, "error")
+CUSTOMERS = seg.Preset("customer", "customer_id", tuple(CUSTOMER_FEATURES), 3, False, "error")
 # Lines recorded before this instant train the product model; later ones are scored.
 SCORING_CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 # Slices of the incremental product-feature merge, by recorded_at.
@@ -93,16 +97,14 @@ def country_features_scaled(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined order lines with one reason each, also written to a folder."""
     t = _tables(spark, base_dir)
-    quarantine, clean = qa.split_lines(t.order_lines, t.order_headers, t.products)
-    q_path, _ = qa.write_split(quarantine, clean, work_dir(spark, "order-line-quarantine"))
+    q_path, _ = qa.write_split(t.order_lines, t.order_headers, t.products, work_dir(spark, "order-line-quarantine"))
     return spark.read.parquet(q_path)
 
 
 def clean_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One copy of every good order line, written as a table beside its quarantine."""
     t = _tables(spark, base_dir)
-    quarantine, clean = qa.split_lines(t.order_lines, t.order_headers, t.products)
-    _, c_path = qa.write_split(quarantine, clean, work_dir(spark, "clean-order-lines"))
+    _, c_path = qa.write_split(t.order_lines, t.order_headers, t.products, work_dir(spark, "clean-order-lines"))
     return spark.read.parquet(c_path)
 
 
@@ -111,9 +113,15 @@ def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFram
     return qa.referential_integrity(t.order_lines, t.order_headers, t.customers, t.products, t.suppliers, t.categories)
 
 
-def order_lines_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_lines_by_day(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the lines in one folder per recorded day below ``out_dir``; a rerun leaves the same rows."""
     t = _tables(spark, base_dir)
-    return qa.store_lines_by_day(t.order_lines, work_dir(spark, "order-lines-by-day"))
+    return qa.store_lines_by_day(t.order_lines, out_dir or work_dir(spark, "order-lines-by-day"))
+
+
+def country_name_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One standard name for every stored spelling of a customer's country."""
+    return country_names(_tables(spark, base_dir).customers)
 
 
 # -- neighbours and curves -----------------------------------------------------
@@ -458,6 +466,55 @@ def country_segments_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def supplier_dbscan_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suppliers segmented within each product category, by their products and sales in it."""
+    t = _tables(spark, base_dir)
+    per_product, pairs = feat.supplier_line_partials(t.order_lines)
+    features = reuse(feat.supplier_features_from_partials(t.suppliers, t.products, per_product, pairs, ["category_id"]))
+    labels, radii = seg.grouped_segmentation(features, seg.SUPPLIERS, ["category_id"])
+    keys = ["category_id", "supplier_id"]
+    out = join_on(join_on(features, labels.select(*keys, "cluster"), keys), radii, ["category_id"], "left")
+    return out.select(*keys, "company_name", *feat.SUPPLIER_FEATURES, "eps", "cluster")
+
+
+# -- combinations, customers and a review of all outliers ------------------------------
+
+
+def product_basket_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought in unusual combinations, each with its most unusual companion."""
+    t = _tables(spark, base_dir)
+    points = seg.build_points(BASKETS, companion_lift(t.order_lines, t.products))
+    return _run_segments(points, "product-baskets").labelled.select(
+        "product_id", "product_name", "companions", "avg_lift", "top_companion", "cluster")
+
+
+def _clean_lines(t: SalesTables, out_dir: str) -> DataFrame:
+    _, path = qa.write_split(t.order_lines, t.order_headers, t.products, out_dir)
+    return t.spark.read.parquet(path)
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers segmented by how recently, how often and for how much they order."""
+    t = _tables(spark, base_dir)
+    lines = _clean_lines(t, work_dir(spark, "customer-lines"))
+    points = seg.build_points(CUSTOMERS, customer_features(t.customers, t.order_headers, lines))
+    return _run_segments(points, "customer-segments").labelled
+
+
+def sales_outlier_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unusual product, supplier and country on clean lines, with the feature that sets it apart most."""
+    t = _tables(spark, base_dir)
+    lines = _clean_lines(t, work_dir(spark, "review-lines"))
+    found = None
+    for build in (seg.product_points, seg.supplier_points, seg.country_points):
+        points = build(t, lines)
+        preset = points.preset
+        labels = _run_segments(points, f"review-{preset.name}").labels
+        causes = an.outlier_causes(preset.name, preset.key, preset.features, points.features, points.scaled, labels)
+        found = causes if found is None else found.unionByName(causes)
+    return found
+
+
 # -- stored models -------------------------------------------------------------------
 
 

@@ -58,7 +58,7 @@ def knee(y, sensitivity: float = 1.0):
             t = d[i] - sensitivity / (n - 1)
         if is_min[i]:
             t = 0.0
-        if d[i + 1] < t:
+        if d[i + 1] < t - 1e-9:
             idx = n - 1 - m
             return idx, y[idx]
     return None, None
