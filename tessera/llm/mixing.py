@@ -7,9 +7,10 @@ and a text's log probability is a sum over its words.
 
 * Counts: for every bit, four predictors look at what came before it in the word (the last one,
   two or three bytes, or the whole beginning; before a word stands its language) and at how often
-  the bit was 0 and 1 there in the training words. All training words are counted. The tables have
-  a fixed number of hashed slots; in the one for whole beginnings each slot belongs to the most
-  frequent context that falls into it, and a check value keeps others out.
+  the bit was 0 and 1 there in the training words. All training words are counted. The tables for
+  the last bytes have a fixed number of hashed slots. Whole beginnings need no table: with the
+  vocabulary in the order of its codes, words that begin alike stand together. It is stored in
+  blocks of neighbours, and only beginnings that go on in another block are summed up and shared.
 * Mixing: the predictors' log odds are summed with weights, out of a set that the two longest
   contexts' counts choose. The weights are learned online over the vocabulary, leaving out
   the occurrence being predicted, in every partition; their mean is the model.
@@ -32,9 +33,10 @@ from tessera.llm.frames import map_batches
 from tessera.llm.language import LanguageModel, classify
 from tessera.session import materialize, release
 
-SLOT_BITS = (16, 18, 19, 22)
+SLOT_BITS = (16, 18, 19)
 FIRST_SLOT = np.concatenate(([0], np.cumsum([1 << b for b in SLOT_BITS])))
-PATHS = 1 << 17
+BLOCK_WORDS = 1 << 12
+BLOCK_BYTES = 1 << 18
 HEAD = 1 << 20
 FITTED = 1 << 19
 LEVELS = 33
@@ -44,26 +46,29 @@ _U = np.uint64
 
 @dataclass(frozen=True)
 class Mixer:
-    """Byte codes, slot owners, bit counts (0s, then 1s), mixing weights and refinement."""
+    """Byte codes, beginnings that several blocks share, bit counts (0s, then 1s), mixing weights and refinement."""
 
     lengths: np.ndarray
     codes: np.ndarray
-    owner: np.ndarray
+    shared: np.ndarray = field(default_factory=lambda: np.zeros(0, _U))
+    totals: np.ndarray = field(default_factory=lambda: np.zeros(0))
     counts: np.ndarray = field(default_factory=lambda: np.zeros((2, FIRST_SLOT[-1]), np.float32))
     weights: np.ndarray = field(default_factory=lambda: np.full((SETS, 5), [0.0, 0.05, 0.15, 0.8, 0.0]))
     refined: np.ndarray | None = None
 
-    def __reduce__(self):
-        """Travel compressed: for a small vocabulary, nearly all slots are empty."""
-        pack = [(pa.compress(np.ascontiguousarray(a), "lz4", asbytes=True), a.shape, a.dtype.str) for a in (self.owner, self.counts)]
-        return _unpacked, (self.lengths, self.codes, *pack, self.weights, self.refined)
+    def aligned(self) -> np.ndarray:
+        """Every byte's code from the highest bit on; their order is that of the words' codes."""
+        return self.codes.astype(_U) << (64 - self.lengths).astype(_U)
 
 
-def _unpacked(lengths, codes, owner, counts, weights, refined) -> Mixer:
-    arrays = [
-        np.frombuffer(pa.decompress(data, int(np.prod(shape)) * np.dtype(kind).itemsize, "lz4"), kind).reshape(shape)
-        for data, shape, kind in (owner, counts)]
-    return Mixer(lengths, codes, *arrays, weights, refined)
+@dataclass(frozen=True)
+class Block:
+    """Neighbours in the order of their codes: bytes, each word's first byte, languages and training occurrences."""
+
+    data: np.ndarray
+    first: np.ndarray
+    language: np.ndarray
+    n: np.ndarray
 
 
 def huffman(frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,64 +109,145 @@ def _hashed(context: np.ndarray, node: np.ndarray) -> np.ndarray:
     return (context + node * _U(0x9E3779B97F4A7C15)) * _U(0xD6E8FEB86659FD93)
 
 
-def _owned(hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and check value of a whole-beginning context."""
-    return (hashed >> _U(64 - SLOT_BITS[3])).astype(np.int64), (hashed >> _U(20) & _U(0xFF)).astype(np.uint8)
-
+def _beginnings(model: Mixer, block: Block, prefix: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each depth in the code: how many training words begin with the same bits.
 
-def _nodes(model: Mixer, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each place in the code: the bytes whose code goes on, the code so far, and the next bit."""
-    length, code, at = model.lengths[data], model.codes[data], np.arange(len(data))
-    for j in range(int(model.lengths.max())):
-        at = at[length[at] > j]
+    Yields the bytes whose code is that long, the code so far, the count for each of them, and
+    hashes and counts of the beginnings of the block's first and last word, which may go on outside.
+    """
+    data, first = block.data, block.first
+    size = np.diff(first)
+    word = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(data)) - first[word]
+    # Compare each byte with the one at the same place of the word before.
+    above = np.maximum(word - 1, 0)
+    beside = (word > 0) & (block.language[word] == block.language[above]) & (place < size[above])
+    aligned = model.aligned()
+    apart = aligned[data] ^ aligned[data[np.where(beside, first[above] + place, 0)]]
+    differs = np.concatenate(([0], np.cumsum(~beside | (apart != 0))))
+    broken = ~beside | (differs[:-1] > differs[first[word]])
+    apart[broken] = ~_U(0)
+    length, code, n = model.lengths[data], model.codes[data], block.n.astype(float)[word]
+    outer = (word == 0) | (word == len(size) - 1)
+    at = np.argsort(place, kind="stable")
+    for depth in range(int(model.lengths.max()) + 1):
+        at = at[length[at] >= depth]
         if not len(at):
             return
-        yield at, (code[at] >> (length[at] - j) | 1 << j).astype(_U), code[at] >> (length[at] - j - 1) & 1
-
-
-def _bits(model: Mixer, data: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-    """As `_nodes`: byte positions, bits, slot per predictor, and whether the last one counts."""
-    for at, node, bit in _nodes(model, data):
-        slots = np.empty((4, len(at)), np.int64)
-        for k in range(3):
-            slots[k] = (_hashed(contexts[k][at], node) >> _U(64 - SLOT_BITS[k])).astype(np.int64) + FIRST_SLOT[k]
-        slot, check = _owned(_hashed(contexts[3][at], node))
-        slots[3] = slot + FIRST_SLOT[3]
-        yield at, bit, slots, model.owner[slot] == check
-
-
-def start_model(words: list[bytes], language: np.ndarray, counts: np.ndarray) -> Mixer:
-    """Byte codes by frequency, and the check value of the most frequent context in each slot."""
-    data, first = _spelled(words)
-    frequency = np.bincount(data, np.repeat(counts, np.diff(first)), 256) if len(data) else np.zeros(256)
-    model = Mixer(*huffman(frequency), np.zeros(1 << SLOT_BITS[3], np.uint8))
-    order = np.argsort(counts, kind="stable")
-    for part in np.array_split(order, max(1, len(order) >> 13)):  # rising counts: the last one stays
-        data, first = _spelled([words[i] for i in part])
+        run = np.cumsum(apart[at] >> _U(64 - depth) != 0 if depth else broken[at]) - 1
+        total = np.bincount(run, n[at])
+        node = (code[at] >> (length[at] - depth) | 1 << depth).astype(_U)
+        edge = np.flatnonzero(outer[at])
+        edge = edge[np.unique(run[edge], return_index=True)[1]]
+        hashes = _hashed(prefix[at[edge]], node[edge])
+        if len(model.shared):
+            found = np.minimum(np.searchsorted(model.shared, hashes), len(model.shared) - 1)
+            met = model.shared[found] == hashes
+            total[run[edge[met]]] = model.totals[found[met]]
+        yield at, node, total[run], hashes, total[run[edge]]
+
+
+def _bits(model: Mixer, block: Block, contexts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each place in the code: byte positions, bits, slot per hashed predictor, and how often
+    training words with the same beginning went on with a 0 and with a 1."""
+    length, code = model.lengths[block.data], model.codes[block.data]
+    before, last = np.zeros(len(block.data)), np.zeros(len(block.data), _U)
+    for depth, (at, node, total, _, _) in enumerate(_beginnings(model, block, contexts[3])):
+        if depth:
+            bit = code[at] >> (length[at] - depth) & 1
+            slots = np.empty((3, len(at)), np.int64)
+            for k in range(3):
+                slots[k] = (_hashed(contexts[k][at], last[at]) >> _U(64 - SLOT_BITS[k])).astype(np.int64) + FIRST_SLOT[k]
+            other = before[at] - total
+            yield at, bit, slots, np.where(bit == 1, (other, total), (total, other))
+        before[at], last[at] = total, node
+
+
+def byte_codes(vocabulary: DataFrame) -> Mixer:
+    """A model without counts: byte codes by frequency in all training words."""
+
+    def run(batch: pa.RecordBatch) -> Iterator[dict]:
+        data, first = _spelled(batch.column("word").to_pylist())
         if len(data):
-            context = _contexts(data, first, language[part])[3]
-            for at, node, _ in _nodes(model, data):
-                slot, check = _owned(_hashed(context[at], node))
-                model.owner[slot] = check
-    return model
+            yield {"byte": np.arange(256), "n": np.bincount(data, np.repeat(batch.column("n").to_numpy(), np.diff(first)), 256)}
+
+    found = map_batches(vocabulary.where("n > 0").select("word", "n"), run, "byte int, n double").groupBy("byte").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(256)
+    frequency[found["byte"].to_numpy()] = found["n"].to_numpy()
+    return Mixer(*huffman(frequency))
+
+
+def blocks_of(vocabulary: DataFrame, model: Mixer, most: int = BLOCK_WORDS) -> DataFrame:
+    """The vocabulary in the order of its codes, a block of up to ``most`` neighbours in each row.
+
+    A word is stored as its bytes' ranks in that order. ``edges`` and ``totals`` are the beginnings
+    of a block's first and last word, and their counts in the block. The blocks are shuffled, so
+    that every partition gets words of all kinds.
+    """
+    rank = np.argsort(np.argsort(model.aligned())).astype(np.uint8)
+    columns = {"path": "binary", "language": "int", "key": "long", "hash": "long", "n": "long"}
+
+    def spell(batch: pa.RecordBatch) -> Iterator[dict]:
+        data, first = _spelled(batch.column("word").to_pylist())
+        buffers = [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(rank[data])]
+        yield {c: batch.column(c) for c in columns if c != "path"} | {"path": pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)}
+
+    def pack(batch: pa.RecordBatch) -> Iterator[dict]:
+        if not batch.num_rows:
+            return
+        starts = np.cumsum([0, *(len(p) for p in batch.column("path").to_pylist())])[:-1]
+        number = np.arange(batch.num_rows) // most + starts // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            part = batch[a:b]
+            block = _block(model, part)
+            prefix = _contexts(block.data, block.first, block.language)[3]
+            edges, totals = zip(*(found[3:] for found in _beginnings(model, block, prefix)), strict=True)
+            yield {c: [part.column(c).to_pylist()] if c == "path" else [part.column(c).to_numpy()] for c in columns} | {
+                "id": part.column("key")[:1], "edges": [np.concatenate(edges).astype(np.int64)], "totals": [np.concatenate(totals)]}
+
+    rows = map_batches(vocabulary, spell, ", ".join(f"{c} {kind}" for c, kind in columns.items()))
+    lists = ", ".join(f"{c} array<{kind}>" for c, kind in columns.items())
+    return map_batches(
+        rows.repartitionByRange("language", "path").sortWithinPartitions("language", "path"), pack,
+        f"{lists}, id long, edges array<long>, totals array<double>",
+    ).repartition("id").sortWithinPartitions("id")
+
+
+def share_beginnings(blocks: DataFrame, model: Mixer) -> Mixer:
+    """Sum up the beginnings that more than one block has: at most those of two words a block."""
+    found = (
+        blocks.select(F.explode(F.arrays_zip("edges", "totals")).alias("e")).groupBy(F.col("e.edges").alias("edge"))
+        .agg(F.sum("e.totals").alias("total"), F.count("*").alias("blocks")).where("blocks > 1").select("edge", "total").toArrow()
+    )
+    edges = found["edge"].to_numpy().astype(_U)
+    order = np.argsort(edges)
+    return replace(model, shared=edges[order], totals=found["total"].to_numpy()[order])
+
+
+def _block(model: Mixer, part: pa.RecordBatch) -> Block:
+    """The words of a table whose column ``path`` has their bytes' ranks."""
+    paths = part.column("path").to_pylist()
+    data = np.argsort(model.aligned()).astype(np.uint8)[np.frombuffer(b"".join(paths), np.uint8)]
+    first = np.concatenate(([0], np.cumsum([len(p) for p in paths])))
+    return Block(data, first, part.column("language").to_numpy(), part.column("n").to_numpy())
 
 
-def _slices(batch: pa.RecordBatch, size: int = 1 << 15) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Runs of a vocabulary's rows, with their bytes, each word's first byte, and the contexts."""
-    for a in range(0, batch.num_rows, size):
-        part = batch[a:a + size]
-        data, first = _spelled(part.column("word").to_pylist())
-        yield part, data, first, _contexts(data, first, part.column("language").to_numpy())
+def _stored(model: Mixer, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Block, list[np.ndarray]]]:
+    """The blocks of stored rows, with their columns and the contexts."""
+    names = [c for c in ("path", "language", "key", "hash", "n") if c in batch.schema.names]
+    for i in range(batch.num_rows):
+        part = pa.RecordBatch.from_arrays([batch.column(c)[i].values for c in names], names)
+        block = _block(model, part)
+        yield part, block, _contexts(block.data, block.first, block.language)
 
 
-def _inputs(model: Mixer, bit: np.ndarray, slots: np.ndarray, mine: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
+def _inputs(model: Mixer, bit: np.ndarray, slots: np.ndarray, begun: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
     """Log odds of a 1 by each predictor (and a constant), and the set of weights to use."""
-    zero, one = model.counts[0][slots], model.counts[1][slots]
+    zero, one = (np.concatenate((model.counts[k][slots], begun[k:k + 1].astype(np.float32))) for k in (0, 1))
     if leave_out:
         one = np.maximum(one - bit.astype(np.float32), 0)
         zero = np.maximum(zero - (1 - bit).astype(np.float32), 0)
-    zero[3] *= mine
-    one[3] *= mine
     x = np.ones((5, len(bit)), np.float32)
     np.log((one + np.float32(0.02)) / (zero + np.float32(0.02)), out=x[:4])
     seen = np.log2(zero[2:] + one[2:] + 1)
@@ -172,18 +258,18 @@ def _mixed(model: Mixer, x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return np.clip(sum(x[k] * model.weights[:, k][chosen] for k in range(5)), -18, 18)
 
 
-def count_bits(vocabulary: DataFrame, model: Mixer) -> Mixer:
-    """Count the bits of all training words; at most one pair of sums a slot goes to the driver."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(model)
+def count_bits(blocks: DataFrame, model: Mixer) -> Mixer:
+    """Count the bits of all training words by the last bytes; at most one pair of sums a slot goes to the driver."""
+    shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * FIRST_SLOT[-1])
         for batch in batches:
-            for part, data, first, contexts in _slices(batch):
-                weights = np.repeat(part.column("n").to_numpy().astype(float), np.diff(first))
-                for at, bit, slots, mine in _bits(shared.value, data, contexts):
-                    for k in range(4):
-                        np.add.at(counts, slots[k] + bit * FIRST_SLOT[-1], weights[at] * mine if k == 3 else weights[at])
+            for _, block, contexts in _stored(shared.value, batch):
+                weights = np.repeat(block.n.astype(float), np.diff(block.first))
+                for at, bit, slots, _ in _bits(shared.value, block, contexts):
+                    for k in range(3):
+                        np.add.at(counts, slots[k] + bit * FIRST_SLOT[-1], weights[at])
         counts = counts.reshape(2, -1)
         used = np.flatnonzero(counts.any(0))
         for a in range(0, len(used), 1 << 18):
@@ -191,7 +277,7 @@ def count_bits(vocabulary: DataFrame, model: Mixer) -> Mixer:
             yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), *map(pa.array, counts[:, at])], ["slot", "zeros", "ones"])
 
     found = (
-        vocabulary.where("n > 0").select("word", "language", "n").mapInArrow(run, "slot int, zeros double, ones double")
+        blocks.select("path", "language", "n").mapInArrow(run, "slot int, zeros double, ones double")
         .groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow()
     )
     shared.destroy()
@@ -201,18 +287,18 @@ def count_bits(vocabulary: DataFrame, model: Mixer) -> Mixer:
     return replace(model, counts=counts)
 
 
-def learn_weights(vocabulary: DataFrame, model: Mixer, rate: float = 0.01) -> Mixer:
+def learn_weights(blocks: DataFrame, model: Mixer, rate: float = 0.01) -> Mixer:
     """Learn the mixing weights online in every partition and average them by training words."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(model)
+    shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(shared.value, weights=shared.value.weights.copy())
         right, square, mass = np.zeros(SETS * LEVELS * 2), np.full((SETS, 5), 1e-4), np.zeros(SETS)
         for batch in batches:
-            for part, data, first, contexts in _slices(batch, 1 << 12):
-                weights = np.repeat(part.column("n").to_numpy().astype(float), np.diff(first))
-                for at, bit, slots, mine in _bits(own, data, contexts):
-                    x, chosen = _inputs(own, bit, slots, mine, leave_out=True)
+            for _, block, contexts in _stored(own, batch):
+                weights = np.repeat(block.n.astype(float), np.diff(block.first))
+                for at, bit, slots, begun in _bits(own, block, contexts):
+                    x, chosen = _inputs(own, bit, slots, begun, leave_out=True)
                     raw, weight = _mixed(own, x, chosen), weights[at]
                     error = (bit - 1 / (1 + np.exp(-raw))) * weight
                     total = np.bincount(chosen, weight, SETS)
@@ -226,7 +312,7 @@ def learn_weights(vocabulary: DataFrame, model: Mixer, rate: float = 0.01) -> Mi
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["i", "value"])
 
     found = (
-        vocabulary.where("n > 0").select("word", "language", "n").mapInArrow(run, "i int, value double")
+        blocks.select("path", "language", "n").mapInArrow(run, "i int, value double")
         .groupBy("i").agg(F.sum("value").alias("value")).toArrow()
     )
     shared.destroy()
@@ -241,11 +327,11 @@ def learn_weights(vocabulary: DataFrame, model: Mixer, rate: float = 0.01) -> Mi
     return replace(model, weights=weights, refined=np.log(refined / (1 - refined)))
 
 
-def word_costs(model: Mixer, data: np.ndarray, first: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+def word_costs(model: Mixer, block: Block, contexts: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each spelled word."""
-    total = np.zeros(len(data))
-    for at, bit, slots, mine in _bits(model, data, contexts):
-        x, chosen = _inputs(model, bit, slots, mine, leave_out=False)
+    total = np.zeros(len(block.data))
+    for at, bit, slots, begun in _bits(model, block, contexts):
+        x, chosen = _inputs(model, bit, slots, begun, leave_out=False)
         raw = _mixed(model, x, chosen)
         if model.refined is not None:
             place = np.clip(raw * 2 + LEVELS // 2, 0, LEVELS - 1.001)
@@ -253,7 +339,7 @@ def word_costs(model: Mixer, data: np.ndarray, first: np.ndarray, contexts: list
             corrected = model.refined[chosen, low] * (1 - place + low) + model.refined[chosen, low + 1] * (place - low)
             raw = np.where(np.abs(raw) < LEVELS // 4, (raw + corrected) / 2, raw)
         total[at] -= np.logaddexp(0, np.where(bit == 1, -raw, raw))
-    return flat.sums(total, first) / np.log(10)
+    return flat.sums(total, block.first) / np.log(10)
 
 
 def _lower(data: np.ndarray) -> np.ndarray:
@@ -307,16 +393,15 @@ def frequent(words: DataFrame, most: int) -> DataFrame:
     return words.where((F.col("n") > 0) & (step >= F.lit(least)))
 
 
-def fit(vocabulary: DataFrame) -> Mixer:
-    """Learn the model from a stored vocabulary.
+def fit(blocks: DataFrame, model: Mixer) -> Mixer:
+    """Learn the model from a vocabulary's stored blocks.
 
     All words are counted; the few hundred weights are fitted on about `FITTED` words at most,
-    chosen by their key.
+    in blocks chosen by their first key.
     """
-    top = frequent(vocabulary, PATHS).select("word", "language", "n").toArrow()
-    model = start_model(top["word"].to_pylist(), top["language"].to_numpy(), top["n"].to_numpy())
-    parts = max(1, vocabulary.count() // FITTED)
-    return learn_weights(vocabulary.where(F.pmod("key", F.lit(parts)) == 0), count_bits(vocabulary, model))
+    model = share_beginnings(blocks, model)
+    parts = max(1, blocks.agg(F.coalesce(F.sum(F.size("key")), F.lit(0))).first()[0] // FITTED)
+    return learn_weights(blocks.where(F.pmod("id", F.lit(parts)) == 0), count_bits(blocks, model))
 
 
 def score(df: DataFrame, languages: LanguageModel, text: str = "text", key: str = "doc_id", train: str = "train") -> DataFrame:
@@ -334,16 +419,18 @@ def score(df: DataFrame, languages: LanguageModel, text: str = "text", key: str
     words = materialize(vocabulary_of(df, text, train, languages))
     totals = words.groupBy(F.col("hash").alias("_hash")).agg(F.sum("n").alias("n"))
     n, v = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    model = spark.sparkContext.broadcast(fit(words))
+    codes = byte_codes(words)
+    blocks = materialize(blocks_of(words, codes))
+    model = spark.sparkContext.broadcast(fit(blocks, codes))
 
     def cost(batch: pa.RecordBatch) -> Iterator[dict]:
-        for part, data, first, contexts in _slices(batch):
-            yield {"key": part.column("key"), "hash": part.column("hash"), "cost": word_costs(model.value, data, first, contexts)}
+        for part, block, contexts in _stored(model.value, batch):
+            yield {"key": part.column("key"), "hash": part.column("hash"), "cost": word_costs(model.value, block, contexts)}
 
     costs = materialize(
-        map_batches(words.select("key", "language", "hash", "word"), cost, "key long, hash long, cost double")
+        map_batches(blocks.select("path", "language", "key", "hash", "n"), cost, "key long, hash long, cost double")
         .join(totals, F.col("hash") == F.col("_hash")).select("key", "n", "cost"))
-    release(words)
+    release(words, blocks)
     model.destroy()
     # Frequent words, of a bounded number, are looked up in the tasks; the others are joined.
     top = frequent(costs, HEAD).orderBy("key").toArrow()
