@@ -38,7 +38,6 @@ FIRST_SLOT = np.concatenate(([0], np.cumsum([1 << b for b in SLOT_BITS])))
 BLOCK_WORDS = 1 << 12
 BLOCK_BYTES = 1 << 18
 HEAD = 1 << 20
-FITTED = 1 << 19
 LEVELS = 33
 SETS = 12 * 4
 _U = np.uint64
@@ -394,14 +393,9 @@ def frequent(words: DataFrame, most: int) -> DataFrame:
 
 
 def fit(blocks: DataFrame, model: Mixer) -> Mixer:
-    """Learn the model from a vocabulary's stored blocks.
-
-    All words are counted; the few hundred weights are fitted on about `FITTED` words at most,
-    in blocks chosen by their first key.
-    """
+    """Learn the model from all words of a vocabulary's stored blocks."""
     model = share_beginnings(blocks, model)
-    parts = max(1, blocks.agg(F.coalesce(F.sum(F.size("key")), F.lit(0))).first()[0] // FITTED)
-    return learn_weights(blocks.where(F.pmod("id", F.lit(parts)) == 0), count_bits(blocks, model))
+    return learn_weights(blocks, count_bits(blocks, model))
 
 
 def score(df: DataFrame, languages: LanguageModel, text: str = "text", key: str = "doc_id", train: str = "train") -> DataFrame:
