@@ -40,7 +40,7 @@ class Automaton:
     def __init__(self, terms: list[str], stems: list[str]):
         children: list[dict[str, int]] = [{}]
         ends: dict[int, int] = {}
-        stem_ends: set[int] = set()
+        stem_ends: dict[int, int] = {}
         for word, is_stem in [(t, False) for t in terms] + [(s, True) for s in stems]:
             node = 0
             for c in word:
@@ -49,11 +49,11 @@ class Automaton:
                     children.append({})
                 node = children[node][c]
             if is_stem:
-                stem_ends.add(node)
+                stem_ends[node] = len(word)
             else:
                 ends[node] = len(word)
         self.letters = sorted({c for edges in children for c in edges})
-        done = -1  # a stem was read; any ending may follow
+        done, nearly = -1, -2  # a stem was read, or a misspelled one; any ending may follow
 
         def close(items: dict[int, int]) -> frozenset[tuple[int, int]]:
             """Add the nodes reached by skipping a lexicon letter; keep the fewest errors of each."""
@@ -71,10 +71,16 @@ class Automaton:
             for node, errors in state:
                 if node == done:
                     return state
+                if node == nearly:
+                    after[nearly] = 1
+                    continue
                 for c, child in children[node].items():
                     cost = errors + (c != letter)
                     if cost <= 1:
                         after[child] = min(after.get(child, 9), cost)
+                    # Its last letter must be right, or all words with the beginning before it would do.
+                    if errors == 1 and c == letter and stem_ends.get(child, 0) >= FUZZY_LENGTH:
+                        after[nearly] = 1
                 if errors == 0:
                     after[node] = min(after.get(node, 9), 1)
             return close(after)
@@ -84,7 +90,7 @@ class Automaton:
             for node, errors in state:
                 if node == done or node in ends and errors == 0:
                     best = EXACT
-                elif node in ends and ends[node] >= FUZZY_LENGTH:
+                elif node == nearly or node in ends and ends[node] >= FUZZY_LENGTH:
                     best = max(best, FUZZY)
             return best
 
@@ -192,7 +198,9 @@ def learn_lexicon(labelled: DataFrame, share: float = 0.005, most_clean: float =
         if alone or len(own - explained) >= 2:
             lexicon.append(term)
             explained |= own
-    return sorted(set(lexicon) - set(chosen)), sorted(set(lexicon) & set(chosen))
+    # Words that begin with a stem stay terms, too, so that they are found with an error anywhere.
+    words = {t for t in terms if of[t] in lexicon}
+    return sorted(words | set(lexicon) - set(chosen)), sorted(set(lexicon) & set(chosen))
 
 
 def context_sums(automaton: Automaton, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
