@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.exact_sums import exact_sum, fraction, mean_of, spread_columns, total
 from tessera.functions.joins import join_on
 
 
@@ -43,21 +44,19 @@ def zero_filled(col: str) -> Column:
 def fit_moments(df: DataFrame, features: Sequence[str]) -> Moments:
     """Mean and population standard deviation of each feature over all rows.
 
-    Two passes: the mean, then the mean squared deviation from it. This is more
-    accurate than a one-pass update (a set with sigma exactly 2 gives exactly 2).
+    Two passes: the mean, then the mean squared deviation from it. Both sums are exact,
+    so the moments are the same for any order and partitioning of the rows. Features
+    hold no nulls here.
     """
-    row = df.agg(
-        *[F.avg(F.col(f).cast("double")).alias(f"m_{f}") for f in features],
-        *[(F.min(F.col(f).cast("double")) == F.max(F.col(f).cast("double"))).alias(f"c_{f}") for f in features],
-    ).first()
-    means = tuple(float(row[f"m_{f}"]) if row[f"m_{f}"] is not None else 0.0 for f in features)
-    constant = [row[f"c_{f}"] for f in features]
-    dev = [F.col(f).cast("double") - F.lit(m) for f, m in zip(features, means)]
-    row = df.agg(*[F.avg(d * d).alias(f"v_{f}") for f, d in zip(features, dev)]).first()
-    # The mean of equal values can be off by one bit, so their deviation isn't always 0 by itself.
-    stds = tuple(
-        0.0 if same or row[f"v_{f}"] is None else math.sqrt(float(row[f"v_{f}"])) for f, same in zip(features, constant)
-    )
+    row = df.agg(F.count(F.lit(1)).alias("_n"), *spread_columns(features)).first()
+    n = max(row["_n"], 1)
+    means = tuple(float(fraction(row, f"_s_{f}") / n) for f in features)
+    constant = [row[f"_lo_{f}"] == row[f"_hi_{f}"] for f in features]
+    # Deviations are measured in a power of two above the feature's span: exact, and never too large to square.
+    units = [1.0 if same else 2.0 ** math.frexp(row[f"_hi_{f}"] - row[f"_lo_{f}"])[1] for f, same in zip(features, constant)]
+    dev = [(F.col(f).cast("double") - F.lit(m)) / F.lit(u) for f, m, u in zip(features, means, units)]
+    row = df.agg(*[c for f, d in zip(features, dev) for c in exact_sum(d * d, f"_v_{f}")]).first()
+    stds = tuple(0.0 if same else u * math.sqrt(fraction(row, f"_v_{f}") / n) for f, u, same in zip(features, units, constant))
     return Moments(tuple(features), means, stds)
 
 
@@ -102,18 +101,16 @@ def standardize(
     if not group_cols:
         moments = fit_moments(base, features)
         return transform(base, keys, moments, prefix), moments
-    means = base.groupBy(*group_cols).agg(
-        *[F.avg(F.col(f).cast("double")).alias(f"_m_{f}") for f in features],
-        *[(F.min(F.col(f).cast("double")) == F.max(F.col(f).cast("double"))).alias(f"_c_{f}") for f in features],
-    )
-    with_mean = join_on(base, means, list(group_cols))
-    var = with_mean.groupBy(*group_cols).agg(*[
-        F.avg((F.col(f).cast("double") - F.col(f"_m_{f}")) * (F.col(f).cast("double") - F.col(f"_m_{f}"))).alias(f"_v_{f}")
-        for f in features
-    ])
-    stats = join_on(means, var, list(group_cols)).select(
-        *group_cols, *[F.col(f"_m_{f}") for f in features], *[F.when(F.col(f"_c_{f}"), 0.0).otherwise(F.sqrt(F.col(f"_v_{f}"))).alias(f"_s_{f}") for f in features]
-    )
+    g = list(group_cols)
+    sums = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), *spread_columns(features))
+    means = sums.select(*g, "_n", *[mean_of(f"_s_{f}", "_n", f"_lo_{f}", f"_hi_{f}").alias(f"_m_{f}") for f in features],
+                        *[F.when(F.col(f"_lo_{f}") < F.col(f"_hi_{f}"), F.pow(F.lit(2.0), F.ceil(F.log2(F.col(f"_hi_{f}") - F.col(f"_lo_{f}")))))
+                          .alias(f"_u_{f}") for f in features])
+    away = {f: (F.col(f).cast("double") - F.col(f"_m_{f}")) / F.coalesce(f"_u_{f}", F.lit(1.0)) for f in features}
+    squares = join_on(base, means, g).groupBy(*g).agg(*[c for f, d in away.items() for c in exact_sum(d * d, f"_v_{f}")])
+    stats = join_on(means, squares, g).select(
+        *g, *[F.col(f"_m_{f}") for f in features],
+        *[F.coalesce(F.col(f"_u_{f}") * F.sqrt(total(f"_v_{f}") / F.col("_n")), F.lit(0.0)).alias(f"_s_{f}") for f in features])
     joined = join_on(base, stats, list(group_cols))
     out = [F.col(k) for k in keys] + [F.col(g) for g in group_cols if g not in keys]
     for f in features:

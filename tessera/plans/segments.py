@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.exact_sums import exact_sum, fraction, mean_of, spread_columns
 from tessera.functions.joins import join_on
 from tessera.operators.dbscan import PointSet
 from tessera.operators.knee import knee_points
@@ -110,8 +111,8 @@ def choose_eps(points: Points, k: int | None = None, fallback: str | None = None
     if row["knee_index"] is not None:
         radius = Radius(float(row["eps"]), "knee", int(row["knee_index"]))
     elif fallback == "mean":
-        mean = curve.agg(F.avg("k_distance")).first()[0]
-        radius = Radius(float(mean), "mean", None)
+        sums = curve.agg(F.count(F.lit(1)).alias("n"), *exact_sum(F.col("k_distance"), "total")).first()
+        radius = Radius(float(fraction(sums, "total") / sums["n"]), "mean", None)
     else:
         raise NoRadiusError(f"{preset.name}: the k-distance curve has no knee; pass an explicit eps")
     if not radius.eps > 0:
@@ -179,7 +180,8 @@ def grouped_segmentation(
     knn = ps.knn(k, eligible=eligible)
     curve = reuse(ps.curve(k, ps.k_distances(k, knn)))
     knees = knee_points(curve, g)
-    means = curve.groupBy(*g).agg(F.avg("k_distance").alias("_mean"))
+    sums = curve.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), *spread_columns(["k_distance"]))
+    means = sums.select(*g, mean_of("_s_k_distance", "_n", "_lo_k_distance", "_hi_k_distance").alias("_mean"))
     radii = join_on(knees.select(*g, "eps"), means, g).select(*g, F.coalesce(F.col("eps"), F.col("_mean")).alias("eps"))
     all_groups = join_on(sizes.select(*g), radii, g, "left")
     radii = reuse(all_groups)

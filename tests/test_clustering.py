@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -44,6 +46,30 @@ def test_constant_features_scale_to_zero(spark):
     assert [r["z_x"] for r in grouped.collect()] == [0.0, 0.0, 0.0]
 
 
+def test_moments_do_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.lognormal(0, 9, 900), -rng.random(900) / 3, [0.1] * 200])
+    rows = points_df(spark, x)
+    found = {standardize(rows.repartition(parts, F.rand(parts)), ["id"], ["x"])[1] for parts in (1, 4, 211)}
+    mean = sum(map(Fraction, x)) / len(x)
+    assert len(found) == 1
+    assert found.pop().means[0] == float(mean)
+
+
+def test_pairs_at_one_distance_are_clusters(spark):
+    """Every k-distance is the same, so their mean is the radius and each pair lies exactly on it."""
+    preset = seg.Preset("pair", "id", ("x",), 2, False, "mean")
+    rows = spark.createDataFrame([(i, g, 0.1 * i) for g in "ab" for i in range(2)], "id long, g string, x double")
+    labels, radii = seg.grouped_segmentation(rows, preset, ["g"])
+    assert {r["g"]: r["eps"] for r in radii.collect()} == {"a": 2.0, "b": 2.0}
+    assert {r["cluster"] for r in labels.collect()} == {0}
+    flat = spark.createDataFrame([(i, 0.1 * (i % 2), float(i // 2)) for i in range(10)], "id long, z_x double, z_y double")
+    two = seg.Points(seg.Preset("pair", "id", ("x", "y"), 2, False, "mean"), flat, flat, None)
+    result = seg.segment(two)
+    assert result.radius.eps == 0.1
+    assert [r["cluster"] for r in result.labels.orderBy("id").collect()] == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
+
+
 @pytest.mark.parametrize("contract", [True, False])
 def test_components_of_long_chain(spark, monkeypatch, contract):
     """The smallest node stands at the far end; with and without joining up partitions first."""

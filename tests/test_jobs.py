@@ -79,9 +79,11 @@ def test_suppliers_by_category_match_brute_force(spark, sf001):
         x = bf.standardize(group[feat.SUPPLIER_FEATURES].to_numpy(float))
         curve = np.sort(bf.knn(x, 2)[:, 1])
         knee = bf.knee(curve)[1]
-        assert eps == pytest.approx(curve.mean() if knee is None else knee, rel=1e-9)
+        own = knee if knee is not None else curve[0] if curve[0] == curve[-1] else curve.mean()
+        assert eps == pytest.approx(own, rel=1e-9)
         if eps > 0:
-            assert list(group["cluster"]) == list(bf.dbscan(x, eps, 2)[0])
+            # At the radius taken from these very distances: a pair at the radius must compare equal.
+            assert list(group["cluster"]) == list(bf.dbscan(x, own, 2)[0])
         else:
             assert set(group["cluster"]) == {-1}
 
