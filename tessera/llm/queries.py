@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact, language, mixing, near, packing, pieces, private, quality, repeats, toxicity
+from tessera.llm import (
+    exact,
+    language,
+    mixing,
+    near,
+    packing,
+    pieces,
+    private,
+    quality,
+    repeats,
+    shards,
+    toxicity,
+    whitening,
+)
 from tessera.llm.frames import fold
 
 SAMPLE_ROWS = 20_000
@@ -101,3 +114,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document, learned without the held-out tenth."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", (fold("doc_id", 10) != 0).alias("train"))
     return mixing.score(docs, language.fit(docs.where("train"))).withColumn("held_out", fold("doc_id", 10) == 0)
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in eight shards that hold equally many, in random order."""
+    placed = shards.shuffle(table(spark, folder, "documents").select("doc_id", "text"), 8)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row for each."""
+    rows = table(spark, folder, "embeddings")
+    model = whitening.fit(rows)
+    error = whitening.identity_error(rows, model)
+    spread = whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("values").alias("at", "whitened"))
+    shares = [] if model is None else [float(v / model.trace) for v in model.variances[:32]]
+    return spread.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
