@@ -20,6 +20,7 @@ from tessera.llm import (
     private,
     quality,
     repeats,
+    search,
     shards,
     toxicity,
     whitening,
@@ -136,3 +137,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows if model else 0).cast("long").alias("n"),
         F.col("deviation").try_cast("long").alias("deviation"), "whitened",
         F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked test questions."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
