@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.joins import join_on
-from tessera.operators.cells import cluster_cores, core_points
+from tessera.operators.boxes import smallest_label
+from tessera.operators.cells import boxes_around, cluster_cores, core_points, labelled_cells
 from tessera.operators.neighbors import knn_distances, range_join
 from tessera.operators.ranking import index_by_order
 from tessera.session import materialize, reuse
@@ -83,20 +84,21 @@ class PointSet:
 
     # -- k-nearest distances -------------------------------------------------
 
-    def knn(self, k: int, eligible: DataFrame | None = None) -> DataFrame:
+    def knn(self, k: int, eligible: DataFrame | None = None, slack: float = 0.0) -> DataFrame:
         """Per key, the distances to its k nearest points, itself first: (groups..., key, rank, distance).
 
         ``eligible`` optionally restricts the search to some groups (those with at
-        least k points); by default every group must hold k points.
+        least k points); by default every group must hold k points. ``slack`` is the
+        share by which distances may be too large.
         """
         g = self.group_cols
-        if eligible is None and k in self._knn:
+        if eligible is None and not slack and k in self._knn:
             return self._knn[k]
         distinct = self.distinct
         if eligible is not None and g:
             distinct = join_on(distinct, eligible.select(*g), g, "left_semi")
-        result = reuse(self._per_key(knn_distances(distinct, self.cols, k, g)))
-        if eligible is None:
+        result = reuse(self._per_key(knn_distances(distinct, self.cols, k, g, slack=slack)))
+        if eligible is None and not slack:
             self._knn[k] = result
         return result
 
@@ -118,12 +120,13 @@ class PointSet:
 
     # -- clustering ----------------------------------------------------------
 
-    def dbscan(self, eps, min_samples: int, counts: bool = False) -> DataFrame:
+    def dbscan(self, eps, min_samples: int, counts: bool = False, slack: float = 0.0) -> DataFrame:
         """Label every key: (groups..., key, cluster, role), and neighbours if ``counts`` is set.
 
         ``eps`` is a positive float, or a DataFrame (groups..., eps) giving each
         group its own radius; groups with a null or non-positive radius are all
-        noise.
+        noise. With ``slack``, clusters may be joined, and border points reached, over
+        distances of up to ``eps * (1 + slack)``; core points stay exact.
         """
         g = self.group_cols
         if isinstance(eps, DataFrame):
@@ -134,7 +137,7 @@ class PointSet:
             if eps is None or not float(eps) > 0:
                 raise ZeroRadiusError(f"DBSCAN needs a positive radius, got eps={eps!r}; pass an explicit eps")
             pts = self.distinct.withColumn("_r", F.lit(float(eps)))
-        labels = label_points(pts, self.cols, "_r", min_samples, g)
+        labels = label_points(pts, self.cols, "_r", min_samples, g, slack)
         if counts:
             labels = join_on(labels, neighbour_counts(pts, self.cols, "_r", g), ["pid"], null_safe=False)
         extra = ["neighbours"] if counts else []
@@ -155,22 +158,25 @@ def neighbour_counts(pts: DataFrame, cols: Sequence[str], radius: str, g: Sequen
     return near.groupBy(F.col("src").alias("pid")).agg(F.sum("w").cast("long").alias("neighbours"))
 
 
-def label_points(pts: DataFrame, cols: Sequence[str], radius: str, min_samples: int, g: Sequence[str]) -> DataFrame:
+def label_points(pts: DataFrame, cols: Sequence[str], radius: str, min_samples: int, g: Sequence[str], slack: float = 0.0) -> DataFrame:
     """DBSCAN labels (pid, role, cluster) of weighted distinct points (groups..., pid, w, cols..., radius)."""
     g = list(g)
     marked = materialize(core_points(pts, cols, radius, min_samples, g))
     cores = marked.where("is_core")
-    rooted = materialize(join_on(cores.select(*g, "pid", *cols, radius), cluster_cores(cores, cols, radius, g), ["pid"], null_safe=False))
-    numbered = index_by_order(rooted.select(*g, "root").distinct(), [F.col("root").asc()], "cluster", g)
+    rooted = materialize(cluster_cores(cores, cols, radius, g, slack))
     # A root belongs to one group, so it identifies the cluster by itself.
-    labelled = join_on(rooted, numbered.select("root", "cluster"), ["root"], null_safe=False)
+    roots = rooted.select("root").distinct()
+    if g:
+        roots = join_on(roots.withColumnRenamed("root", "pid"), marked.select("pid", *g), ["pid"], null_safe=False).withColumnRenamed("pid", "root")
+    numbered = index_by_order(roots, [F.col("root").asc()], "cluster", g)
+    labelled = materialize(join_on(rooted, numbered.select("root", "cluster"), ["root"], null_safe=False))
     # Border points take the smallest cluster number among the core points around them.
-    others = marked.where("not is_core").select(*g, "pid", *cols, radius)
-    reached = range_join(others, labelled, "pid", cols, radius, g, target_extra=["cluster"])
-    border = reached.groupBy(F.col("src").alias("pid")).agg(F.min("cluster").alias("cluster"))
+    others = marked.where("not is_core")
+    placed, cells = labelled_cells(join_on(cores, labelled.select("pid", F.col("cluster").alias("label")), ["pid"], null_safe=False), cols, radius, g)
+    border = smallest_label(boxes_around(others, cells, cols, radius, g, "label"), placed, cols, slack)
     rest = join_on(others.select("pid"), border, ["pid"], "left", null_safe=False)
     return labelled.select("pid", F.lit(CORE).alias("role"), "cluster").unionByName(rest.select(
-        "pid", F.when(F.col("cluster").isNull(), NOISE).otherwise(BORDER).alias("role"), F.coalesce("cluster", F.lit(-1)).alias("cluster")))
+        "pid", F.when(F.col("label").isNull(), NOISE).otherwise(BORDER).alias("role"), F.coalesce("label", F.lit(-1)).alias("cluster")))
 
 
 def _require_valid(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> int:

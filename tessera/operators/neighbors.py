@@ -12,18 +12,14 @@ into one row carrying their multiplicity (``w``) and their smallest id. This kee
 a pile of identical points (for example every never-sold product, all zero after
 filling) from turning into a quadratic number of pairs.
 
-The k-nearest search has no known radius. It runs the range join at a small
-radius, finishes every point that already sees k points, and retries only the
-rest with a radius grown fourfold, always against all points. The k-th distance is then
-exact: every point closer than it lies inside the radius that finished the point.
+The k-nearest search has no known radius. It goes from boxes around many points to
+the points themselves (see `boxes`), so outliers and dense regions cost no more
+than other points.
 """
 
 from __future__ import annotations
 
 import itertools
-import logging
-import math
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -31,9 +27,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import euclidean
 from tessera.functions.joins import join_on
-from tessera.session import materialize, reuse
-
-log = logging.getLogger(__name__)
+from tessera.operators.boxes import nearest
+from tessera.session import materialize
 
 # Cells are this much wider than the radius so that rounding in the division can
 # never put two points within the radius two cells apart.
@@ -173,104 +168,38 @@ def range_join(
     return joined.where(F.col("distance") <= F.col("_ra")).drop("_ra")
 
 
-def initial_radius(distinct: DataFrame, cols: Sequence[str], k: int, group_cols: Sequence[str]) -> DataFrame:
-    """Per-group starting radius: the side of a box expected to hold about k points.
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    """(src, distance, _from, _upto): the ranks up to k that each candidate (src, dst, distance, w) fills.
 
-    The density is estimated from the interquartile box, which holds about half
-    the points, so a few far outliers cannot inflate the radius. Only the start
-    of the search depends on it; results are exact whatever it is.
+    A point of weight w fills w ranks, so the k nearest different points are enough.
     """
-    aggs = [F.sum("w").alias("_n")]
-    for c in cols:
-        aggs.append((F.max(c) - F.min(c)).alias(f"_span_{c}"))
-        aggs.append(F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"_q_{c}"))
-    stats = distinct.groupBy(*group_cols).agg(*aggs) if group_cols else distinct.agg(*aggs)
-    spans = [F.col(f"_span_{c}") for c in cols]
-    iqrs = [F.col(f"_q_{c}")[1] - F.col(f"_q_{c}")[0] for c in cols]
-    live = None
-    log_vol = None
-    for q in iqrs:
-        flag = F.when(q > 0, F.lit(1.0)).otherwise(F.lit(0.0))
-        term = F.when(q > 0, F.log(q)).otherwise(F.lit(0.0))
-        live = flag if live is None else live + flag
-        log_vol = term if log_vol is None else log_vol + term
-    widest = F.greatest(*spans) if len(spans) > 1 else spans[0]
-    diagonal = F.sqrt(sum((s * s for s in spans[1:]), spans[0] * spans[0]))
-    half = F.greatest(F.col("_n") / F.lit(2.0), F.lit(1.0))
-    r0 = F.exp((log_vol + F.log(F.lit(float(k))) - F.log(half)) / F.greatest(live, F.lit(1.0)))
-    r0 = F.when(widest > 0, F.least(r0, widest)).otherwise(F.lit(1.0))
-    return stats.select(*group_cols, r0.alias("_r0"), diagonal.alias("_diag"), F.col("_n"))
-
-
-def knn_distances(
-    distinct: DataFrame,
-    cols: Sequence[str],
-    k: int,
-    group_cols: Sequence[str] = (),
-    max_grid_dims: int = 4,
-    probes: DataFrame | None = None,
-    growth: float = 4.0,
-) -> DataFrame:
+    order = Window.partitionBy("src").orderBy(F.col("src") != F.col("dst"), "distance", "dst")
+    near = candidates.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k)
+    upto = F.sum("w").over(Window.partitionBy("src").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0))
+    return materialize(near.withColumn("_cum", upto).where(F.col("_cum") - F.col("w") < k).select(
+        "src", "distance", (F.col("_cum") - F.col("w") + 1).cast("int").alias("_from"), F.least("_cum", F.lit(k)).cast("int").alias("_upto")))
+
+
+def knn_distances(distinct: DataFrame, cols: Sequence[str], k: int, group_cols: Sequence[str] = (), probes: DataFrame | None = None,
+                  slack: float = 0.0) -> DataFrame:
     """Distances from each weighted distinct point to its k nearest points, itself first.
 
     ``distinct`` is (groups..., pid, w, cols...). Returns (groups..., pid, rank,
     distance) for ranks 1..k: a point of multiplicity w holds distance 0 at ranks
     1..w, and a neighbour of multiplicity m fills m consecutive ranks. Every group
     must hold at least k points in total. ``probes`` (rows of ``distinct``)
-    limits which points are searched for; they are still compared with all.
-
-    The search ends when every point has found k points, at the latest when the
-    radius spans the box around all points of the group.
+    limits which points are searched for; they are still compared with all. With
+    ``slack``, a distance may be too large by that share of it, but never too small.
     """
-    r0 = initial_radius(distinct, cols, k, group_cols)
-    if group_cols:
-        pts = join_on(distinct, r0, group_cols)
-    else:
-        row = r0.first()
-        pts = distinct.withColumn("_r0", F.lit(float(row["_r0"]))).withColumn("_diag", F.lit(float(row["_diag"])))
-    pts = reuse(pts)
-    # Each group's radius grows at one rate, so the widest group needs the most rounds.
-    widest = float(r0.agg(F.max(F.col("_diag") / F.col("_r0"))).first()[0] or 0)
-    covering = max(0, math.ceil(math.log(max(widest, 1.0), growth))) + 1
-    pending = None if probes is None else probes.select(*group_cols, "pid")
-    done: list[DataFrame] = []
-    for rnd in range(covering + 1):
-        started = time.time()
-        # Probes and targets share the round's radius, so they share one grid.
-        radius = F.col("_r0") * F.lit(float(growth) ** rnd)
-        targets = pts.withColumn("_r", radius)
-        probe = targets if pending is None else join_on(targets, pending, ["pid", *group_cols], "left_semi")
-        cand = range_join(probe, targets, "pid", cols, "_r", group_cols, target_extra=["w"], max_grid_dims=max_grid_dims)
-        others = cand.where(F.col("src") != F.col("dst"))
-        order = Window.partitionBy(*group_cols, "src").orderBy("distance", "dst")
-        nearest = others.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k - 1)
-        selves = probe.select(*group_cols, F.col("pid").alias("src"), F.col("pid").alias("dst"),
-                              F.lit(0.0).alias("distance"), "w", F.lit(0).alias("_rn"))
-        ranked = selves.unionByName(nearest)
-        cum = Window.partitionBy(*group_cols, "src").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
-        whole = Window.partitionBy(*group_cols, "src")
-        ranked = materialize(
-            ranked.withColumn("_cum", F.sum("w").over(cum)).withColumn("_total", F.sum("w").over(whole))
-        )
-        finished = ranked.where(F.col("_total") >= k)
-        first = finished.where(F.col("_cum") - F.col("w") < k).select(
-            *group_cols,
-            F.col("src").alias("pid"),
-            F.sequence((F.col("_cum") - F.col("w") + 1).cast("int"), F.least(F.col("_cum"), F.lit(k)).cast("int")).alias("_ranks"),
-            "distance",
-        )
-        done.append(first.select(*group_cols, "pid", F.explode("_ranks").alias("rank"), "distance"))
-        pending = ranked.where((F.col("_total") < k) & (F.col("_rn") == 0)).select(*group_cols, F.col("src").alias("pid"))
-        left = pending.count()
-        log.debug("k-nearest round %d took %.2fs, %d points left", rnd, time.time() - started, left)
-        if left == 0:
-            break
-    else:
+    g = list(group_cols)
+    wanted = distinct if probes is None else join_on(distinct, probes.select(*g, "pid"), ["pid", *g], "left_semi")
+    found = _ranked(nearest(wanted, distinct, cols, k, g, slack), k)
+    if found.groupBy("src").agg(F.max("_upto").alias("n")).agg(F.min("n")).first()[0] not in (k, None):
         raise TooFewPointsError(f"k-nearest search: a group has fewer than {k} points")
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out.select(*group_cols, "pid", F.col("rank").cast("int").alias("rank"), "distance")
+    out = found.select(F.col("src").alias("pid"), F.explode(F.sequence("_from", "_upto")).alias("rank"), "distance")
+    if g:
+        out = join_on(out, distinct.select("pid", *g), ["pid"], null_safe=False)
+    return out.select(*g, "pid", "rank", "distance")
 
 
 class TooFewPointsError(ValueError):

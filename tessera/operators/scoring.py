@@ -4,8 +4,8 @@ A model is the scaling moments, the radius, and the scaled core points with thei
 cluster numbers, stored as Parquet in one folder. A new row is scaled with the
 stored moments and takes the smallest cluster among the core points within the
 radius (inclusive), else -1: the rule by which DBSCAN labels a border point.
-The lookup is the same grid range join as the clustering, probing the stored
-core points, so it scales with the number of rows scored.
+The lookup meets the core points cell by cell, as the clustering does for border
+points, so a row in the middle of a dense cluster costs no more than another.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.joins import join_on
-from tessera.operators.neighbors import range_join
+from tessera.operators.boxes import smallest_label
+from tessera.operators.cells import boxes_around, in_cells, labelled_cells
 from tessera.operators.ranking import index_by_order
 from tessera.operators.scaling import Moments, transform
 from tessera.session import reuse
@@ -57,12 +58,9 @@ def assign(model: SegmentModel, rows: DataFrame, keys: Sequence[str], prefix: st
     feats = [prefix + f for f in model.moments.features]
     scaled = transform(rows, keys, model.moments, prefix)
     # Row ids come from the key order, so a recomputed partition gets the same ids.
-    probes = reuse(
-        index_by_order(scaled, [F.col(k).asc_nulls_last() for k in keys], "_rid").withColumn("_r", F.lit(model.eps))
-    )
-    cores = index_by_order(model.cores, [F.col(c).asc() for c in [*feats, "cluster"]], "_rid")
-    cores = cores.select("_rid", *feats, "cluster").withColumn("_r", F.lit(model.eps))
-    hits = range_join(probes, cores, "_rid", feats, "_r", target_extra=["cluster"])
-    best = hits.groupBy(F.col("src").alias("_rid")).agg(F.min("cluster").alias("_cluster"))
-    out = join_on(probes.select("_rid", *keys), best, ["_rid"], "left", null_safe=False)
-    return out.select(*keys, F.coalesce(F.col("_cluster"), F.lit(-1)).cast("long").alias("cluster"))
+    probes = reuse(index_by_order(scaled, [F.col(k).asc_nulls_last() for k in keys], "pid").withColumn("r", F.lit(model.eps)))
+    cores = index_by_order(model.cores, [F.col(c).asc() for c in [*feats, "cluster"]], "pid").withColumn("w", F.lit(1))
+    placed, cells = labelled_cells(cores.withColumn("r", F.lit(model.eps)).withColumnRenamed("cluster", "label"), feats, "r")
+    best = smallest_label(boxes_around(in_cells(probes, feats, "r"), cells, feats, "r", (), "label"), placed, feats)
+    out = join_on(probes.select("pid", *keys), best, ["pid"], "left", null_safe=False)
+    return out.select(*keys, F.coalesce(F.col("label"), F.lit(-1)).cast("long").alias("cluster"))

@@ -138,13 +138,13 @@ def product_knn_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     return _knn(seg.product_points(_tables(spark, base_dir)))
 
 
-def product_knn_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-nearest distances for a first look at density.
+def product_knn_approx(spark: SparkSession, base_dir: str, slack: float = 0.1) -> DataFrame:
+    """Distances to the five nearest products, too large by a tenth at most and never too small.
 
-    The grid search is exact, which satisfies any approximation bound; it is the
-    fast path already, since each point stops at the first radius that holds k.
+    Products that lie together, about equally far away, are met as one box of points.
     """
-    return product_knn_distances(spark, base_dir)
+    points = seg.product_points(_tables(spark, base_dir))
+    return points.point_set.knn(points.preset.k, slack=slack)
 
 
 def supplier_knn_distances(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,7 +217,9 @@ def product_eps_from_sample(spark: SparkSession, base_dir: str, fraction: float
     points = seg.product_points(_tables(spark, base_dir))
     ps = points.point_set
     k = points.preset.k
-    sample = ps.points.sample(fraction=fraction, seed=seed).select("_kid")
+    # Chosen by key, so that the sample doesn't depend on how the rows are partitioned.
+    chosen = F.pmod(F.xxhash64(F.lit(seed), "product_id"), F.lit(1 << 20)) < F.lit(fraction * (1 << 20))
+    sample = ps.points.where(chosen).select("_kid")
     probes = join_on(ps.members, sample, ["_kid"], "left_semi").select("pid").distinct()
     probes = join_on(ps.distinct, probes, ["pid"], "left_semi")
     per_point = knn_distances(ps.distinct, ps.cols, k, probes=reuse(probes))
@@ -271,14 +273,15 @@ def product_dbscan(spark: SparkSession, base_dir: str, eps: float = PRODUCT_EPS)
     return labels.select("product_id", "cluster", "role")
 
 
-def product_dbscan_approx(spark: SparkSession, base_dir: str, eps: float = PRODUCT_EPS) -> DataFrame:
-    """Density clustering within the rho-approximate sandwich.
+def product_dbscan_approx(spark: SparkSession, base_dir: str, eps: float = PRODUCT_EPS, rho: float = 0.001) -> DataFrame:
+    """Density clustering for a quick look: clusters less than ``rho`` beyond eps apart may merge.
 
-    Exact labels lie inside the sandwich for every rho, so the exact clustering
-    is returned; its cost is already dominated by the same grid join an
-    approximate clustering needs.
+    Core points are exact. Each cluster at eps lies within one cluster here, and each of these within
+    one cluster at ``eps * (1 + rho)``. So two dense regions that almost touch need no search for the
+    closest pair of their points.
     """
-    return product_dbscan(spark, base_dir, eps).select("product_id", "cluster")
+    labels = seg.product_points(_tables(spark, base_dir)).point_set.dbscan(eps, seg.PRODUCTS.k, slack=rho)
+    return labels.select("product_id", "cluster")
 
 
 def supplier_dbscan(spark: SparkSession, base_dir: str, eps: float = SUPPLIER_EPS) -> DataFrame:

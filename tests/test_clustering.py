@@ -6,13 +6,13 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import bruteforce as bf
 from tessera.functions.columns import round_half_even
-from tessera.operators import components, neighbors
+from tessera.operators import boxes, components
 from tessera.operators.dbscan import PointSet
 from tessera.operators.knee import knee_points
 from tessera.operators.scaling import standardize
@@ -158,15 +158,69 @@ def test_dense_clusters_a_radius_apart(spark, gap, clusters):
     assert len(set(labels)) == clusters
 
 
-def test_first_search_round_is_near_linear(spark):
-    """A few far points must not widen the radius at which a dense middle is searched."""
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """Numbers of rows of all tables that the box search stores."""
+    sizes, store = [], boxes.materialize
+
+    def count(df):
+        out = store(df)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(boxes, "materialize", count)
+    return sizes
+
+
+def test_nearest_search_is_near_linear(spark, stored_rows):
+    """A dense middle, a sparse ring and one point in a hundred far away: no part meets all others."""
     rng = np.random.default_rng(1)
-    n = 4000
-    xs = np.concatenate([rng.normal(size=(n, 2)) * 1e-3, [[1e3, 0], [0, 1e3], [-1e3, -1e3]]])
-    distinct = points_df(spark, xs, ("x", "y")).select(F.col("id").alias("pid"), F.lit(1).cast("long").alias("w"), "x", "y")
-    start = neighbors.initial_radius(distinct, ["x", "y"], 5, []).first()["_r0"]
-    pts = distinct.withColumn("_r", F.lit(float(start)))
-    assert neighbors.range_join(pts, pts, "pid", ["x", "y"], "_r").count() < 50 * n
+    angle = rng.uniform(0, 7, 300)
+    xs = np.concatenate([rng.normal(size=(3000, 2)) * 1e-3, np.column_stack([np.cos(angle), np.sin(angle)]), rng.normal(size=(33, 2)) * 1e4])
+    got = {(r["id"], r["rank"]): r["distance"] for r in PointSet(points_df(spark, xs, ("x", "y")), "id", ["x", "y"]).knn(5).collect()}
+    want = bf.knn(xs, 5)
+    assert [got[i, k + 1] for i in range(len(xs)) for k in range(5)] == list(want.ravel())
+    assert sum(stored_rows) < 100 * len(xs)
+
+
+def test_sparse_points_around_a_dense_cell_meet_few_boxes(spark, stored_rows):
+    rng = np.random.default_rng(5)
+    angle = rng.uniform(0, 7, 400)
+    ring = np.column_stack([np.cos(angle), np.sin(angle)]) * rng.uniform(0.9, 1.2, (400, 1))
+    xs = np.concatenate([rng.normal(size=(3000, 2)) * 0.01, ring, [[5.0, 5.0]]])
+    got = {r["id"]: (r["cluster"], r["role"]) for r in PointSet(points_df(spark, xs, ("x", "y")), "id", ["x", "y"]).dbscan(1.0, 1500).collect()}
+    labels, roles, _ = bf.dbscan(xs, 1.0, 1500)
+    assert [got[i] for i in range(len(xs))] == list(zip(labels, roles))
+    assert {"core", "border", "noise"} == set(roles)
+    assert sum(stored_rows) < 60 * len(xs)
+
+
+def test_approximate_clusters_lie_between_two_exact_ones(spark):
+    """Two dense discs a little more than the radius apart, and chains of points with varied gaps."""
+    rng = np.random.default_rng(6)
+    disc = rng.normal(size=(300, 2)) * 0.05
+    chain = np.column_stack([3 + np.cumsum(rng.uniform(0.9, 1.12, 40)), np.zeros(40)]).repeat(2, 0)
+    xs = np.concatenate([disc, disc + [0.0, 1.05 + np.ptp(disc[:, 1])], chain])
+    ps = PointSet(points_df(spark, xs, ("x", "y")), "id", ["x", "y"])
+    for rho in (0.001, 0.1):
+        got = {r["id"]: (r["cluster"], r["role"]) for r in ps.dbscan(1.0, 3, slack=rho).collect()}
+        (low, roles, _), (high, _, _) = bf.dbscan(xs, 1.0, 3), bf.dbscan(xs, 1.0 + rho, 3)
+        cores = np.flatnonzero(roles == "core")
+        assert [i for i in got if got[i][1] == "core"] and {i for i in got if got[i][1] == "core"} == set(cores)
+        assert len({(low[i], got[i][0]) for i in cores}) == len({low[i] for i in cores})
+        assert len({(got[i][0], high[i]) for i in cores}) == len({got[i][0] for i in cores})
+        dist = bf.pair_distances(xs)
+        for i in set(range(len(xs))) - set(cores):
+            near = {c: {got[j][0] for j in cores if dist[i, j] <= c} for c in (1.0, 1.0 + rho)}
+            assert got[i][0] in near[1.0 + rho] or (got[i][0] == -1 and not near[1.0])
+
+
+def test_approximate_distances_are_never_too_small(spark):
+    xs = np.random.default_rng(7).lognormal(0, 3, (600, 2))
+    got = {(r["id"], r["rank"]): r["distance"] for r in PointSet(points_df(spark, xs, ("x", "y")), "id", ["x", "y"]).knn(5, slack=0.1).collect()}
+    for i, exact in enumerate(bf.knn(xs, 5)):
+        near = np.array([got[i, k + 1] for k in range(5)])
+        assert (near >= exact).all() and (near <= 1.1 * exact + 1e-12).all() and (np.diff(near) >= 0).all()
 
 
 def test_dbscan_rejects_zero_radius(spark):
@@ -175,12 +229,13 @@ def test_dbscan_rejects_zero_radius(spark):
         ps.dbscan(0.0, 2)
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.generate])
 @given(
     st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=6, max_size=40),
     st.sampled_from([1.0, 1.5, 2.5]),
     st.integers(2, 4),
 )
+@example([(0, 0)] * 6, 1.0, 2)
 def test_dbscan_random_against_brute_force(spark, pts, eps, k):
     # Coarse integer grids make duplicates, ties and points exactly eps apart common.
     xs = np.array(pts, dtype=float) / 2.0
