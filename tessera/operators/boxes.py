@@ -120,10 +120,12 @@ def dense(pairs: DataFrame, points: DataFrame, cols: Sequence[str], least_weight
     while True:
         sure = F.sum(F.when(F.col("most") <= F.col("r"), F.col("w")).otherwise(0)).over(of_point)
         able = F.sum("w").over(of_point)
-        judged = materialize(pairs.where("least <= r").withColumn("_sure", sure).withColumn("_able", able).where("_able >= need"))
+        judged = pairs.where("least <= r").withColumn("_sure", sure).withColumn("_able", able).withColumn("_one", F.min("dst").over(of_point))
+        # One row tells that a point is dense; otherwise only the boxes on the edge matter further on.
+        judged = materialize(judged.where("_able >= need and ((_sure >= need and dst = _one) or (_sure < need and most > r))"))
         done = judged.where("_sure >= need").select(F.col("src").alias("pid")).distinct()
         found = done if found is None else found.union(done)
-        still = judged.where("_sure < need and most > r").withColumn("need", F.col("need") - F.col("_sure")).drop("_sure", "_able")
+        still = judged.where("_sure < need").withColumn("need", F.col("need") - F.col("_sure")).drop("_sure", "_able", "_one")
         if still.isEmpty():
             return found
         pairs, level = open_boxes(still, points, cols, level), level + 1
@@ -138,11 +140,13 @@ def smallest_label(pairs: DataFrame, points: DataFrame, cols: Sequence[str], sla
     level, found = 0, None
     best = F.min(F.when(F.col("most") <= F.col("r") * (1 + slack), F.col("label"))).over(Window.partitionBy("src"))
     while True:
-        judged = materialize(pairs.where("least <= r").withColumn("_best", best))
+        judged = pairs.where("least <= r").withColumn("_best", best).withColumn("_one", F.min("dst").over(Window.partitionBy("src")))
+        better = F.col("_best").isNull() if slack else F.col("_best").isNull() | (F.col("label") < F.col("_best"))
+        open_still = better & (F.col("most") > F.col("r") * (1 + slack))
+        judged = materialize(judged.withColumn("_open", open_still).where("_open or (_best is not null and dst = _one)"))
         done = judged.where("_best is not null").select(F.col("src").alias("pid"), F.col("_best").alias("label"))
         found = done if found is None else found.union(done)
-        better = F.col("_best").isNull() if slack else F.col("_best").isNull() | (F.col("label") < F.col("_best"))
-        still = judged.where(better & (F.col("most") > F.col("r") * (1 + slack))).drop("_best")
+        still = judged.where("_open").drop("_best", "_one", "_open")
         if still.isEmpty():
             return found.groupBy("pid").agg(F.min("label").alias("label"))
         pairs, level = open_boxes(still, points, cols, level), level + 1

@@ -52,7 +52,7 @@ def in_cells(points: DataFrame, cols: Sequence[str], radius: str) -> DataFrame:
 
 
 def labelled_cells(points: DataFrame, cols: Sequence[str], radius: str, groups: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Points (groups..., pid, w, cols..., radius, label), stored with their cells, and those cells.
+    """Points (groups..., pid, w, cols..., radius, label) with their cells, and those cells.
 
     Both are as `smallest_label` takes them. Points of one cell with different labels are in
     different boxes.
@@ -61,7 +61,7 @@ def labelled_cells(points: DataFrame, cols: Sequence[str], radius: str, groups:
     placed = in_cells(points.select(*groups, "pid", "w", *cols, radius, "label"), cols, radius)
     cells = materialize(placed.groupBy(*groups, *fine, "label").agg(
         F.min("pid").alias("root"), F.sum("w").alias("w"), F.count(F.lit(1)).alias("n"), *extent(cols)))
-    return materialize(join_on(placed, cells.select(*groups, *fine, "label", "root"), [*groups, *fine, "label"], null_safe=bool(groups))), cells
+    return join_on(placed, cells.select(*groups, *fine, "label", "root"), [*groups, *fine, "label"], null_safe=bool(groups)), cells
 
 
 def _fine(dims: int) -> list[str]:

@@ -115,7 +115,8 @@ class PointSet:
     def curve(self, k: int, k_dist: DataFrame | None = None) -> DataFrame:
         """Sorted k-distance curve: (groups..., rank, k_distance), ranks 0..n-1 per group."""
         kd = self.k_distances(k) if k_dist is None else k_dist
-        ranked = index_by_order(kd, [F.col("k_distance").asc()], "rank", self.group_cols)
+        # Many points can share a distance; their keys spread them over the range partitions.
+        ranked = index_by_order(kd, [F.col("k_distance").asc(), F.col(self.key).asc()], "rank", self.group_cols)
         return ranked.select(*self.group_cols, "rank", "k_distance")
 
     # -- clustering ----------------------------------------------------------
@@ -169,7 +170,7 @@ def label_points(pts: DataFrame, cols: Sequence[str], radius: str, min_samples:
     if g:
         roots = join_on(roots.withColumnRenamed("root", "pid"), marked.select("pid", *g), ["pid"], null_safe=False).withColumnRenamed("pid", "root")
     numbered = index_by_order(roots, [F.col("root").asc()], "cluster", g)
-    labelled = materialize(join_on(rooted, numbered.select("root", "cluster"), ["root"], null_safe=False))
+    labelled = join_on(rooted, numbered.select("root", "cluster"), ["root"], null_safe=False)
     # Border points take the smallest cluster number among the core points around them.
     others = marked.where("not is_core")
     placed, cells = labelled_cells(join_on(cores, labelled.select("pid", F.col("cluster").alias("label")), ["pid"], null_safe=False), cols, radius, g)

@@ -227,7 +227,7 @@ def product_eps_from_sample(spark: SparkSession, base_dir: str, fraction: float
     kd = join_on(sampled_keys.select("pid", "_kid"), per_point.where(F.col("rank") == k), ["pid"]).select(
         F.col("distance").alias("k_distance")
     )
-    curve = reuse(index_by_order(kd, [F.col("k_distance").asc()], "rank"))
+    curve = reuse(kd)
     knee = knee_points(curve)
     mean = curve.agg(F.avg("k_distance").alias("_mean"), F.count(F.lit(1)).alias("sample_size"))
     out = join_on(knee, mean, [])
@@ -432,7 +432,7 @@ def product_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     kd = knn.where(F.col("rank") >= min(SWEEP_K)).select(
         F.col("rank").alias("k"), "product_id", F.col("distance").alias("k_distance")
     )
-    curve = reuse(index_by_order(kd, [F.col("k_distance").asc()], "rank", ["k"]))
+    curve = reuse(kd)
     knees = knee_points(curve, ["k"])
     means = curve.groupBy("k").agg(F.avg("k_distance").alias("mean_k_distance"))
     return join_on(knees, means, ["k"]).select(

@@ -72,7 +72,7 @@ def build_points(preset: Preset, features: DataFrame) -> Points:
     """Materialize the feature table and standardize it into clustering points."""
     features = reuse(features)
     scaled, moments = standardize(features, [preset.key], list(preset.features), fill_zero=preset.fill_zero)
-    return Points(preset, features, reuse(scaled), moments)
+    return Points(preset, features, scaled, moments)
 
 
 def product_points(tables: SalesTables, lines: DataFrame | None = None) -> Points:
@@ -106,7 +106,7 @@ def choose_eps(points: Points, k: int | None = None, fallback: str | None = None
     fallback = fallback or preset.fallback
     ps = points.point_set
     require_points(ps.count(), k, f"{preset.name} k-distance")
-    curve = reuse(ps.curve(k))
+    curve = ps.k_distances(k)
     row = knee_points(curve).first()
     if row["knee_index"] is not None:
         radius = Radius(float(row["eps"]), "knee", int(row["knee_index"]))
@@ -178,7 +178,7 @@ def grouped_segmentation(
     sizes = ps.group_sizes()
     eligible = reuse(sizes.where(F.col("n") >= k))
     knn = ps.knn(k, eligible=eligible)
-    curve = reuse(ps.curve(k, ps.k_distances(k, knn)))
+    curve = ps.k_distances(k, knn)
     knees = knee_points(curve, g)
     sums = curve.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), *spread_columns(["k_distance"]))
     means = sums.select(*g, mean_of("_s_k_distance", "_n", "_lo_k_distance", "_hi_k_distance").alias("_mean"))

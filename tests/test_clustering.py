@@ -108,6 +108,16 @@ def test_knee_fixtures(spark, curve, knee):
         assert row["eps"] == float(curve[knee])
 
 
+def test_knee_of_repeated_values(spark):
+    """Runs of equal values have the knee that their single rows have."""
+    rng = np.random.default_rng(9)
+    curves = [np.sort(rng.integers(0, high, n) ** 2.0) for high, n in ((3, 9), (4, 40), (9, 60), (30, 60), (2, 7), (5, 5)) for _ in range(12)]
+    df = spark.createDataFrame([(g, float(v)) for g, c in enumerate(curves) for v in c], "g int, k_distance double")
+    for block in (1 << 18, 2):
+        got = {r["g"]: (r["knee_index"], r["eps"]) for r in knee_points(df, ["g"], block_size=block).collect()}
+        assert got == {g: bf.knee(c) for g, c in enumerate(curves)}
+
+
 def test_knee_blocks_match_single_block(spark):
     rng = np.random.RandomState(3)
     curves = [np.sort(rng.gamma(2.0, 1.0, size=n)) for n in (7, 40, 333)]
