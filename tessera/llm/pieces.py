@@ -28,6 +28,7 @@ from tessera.llm.memo import Memo
 
 MARK = "▁"
 NEVER = np.int64(1 << 40)
+LONG = 64
 
 
 class PieceModel:
@@ -46,9 +47,11 @@ class PieceModel:
         _, rank = np.unique(-scores, return_inverse=True)
         keys, pieces, unsafe = [], [], np.zeros(size, bool)
         joined = np.zeros(0x110000, bool)
+        neighbours = set()
         for name, i in ids.items():
             if len(name) > 1:
                 joined[[ord(c) for c in name]] = True
+                neighbours.update(ord(a) << 21 | ord(b) for a, b in zip(name, name[1:]))
             for cut in range(1, len(name)):
                 left, right = ids.get(name[:cut]), ids.get(name[cut:])
                 if left is not None and rank[i] <= rank[left]:
@@ -61,6 +64,7 @@ class PieceModel:
         order = np.argsort(keys)
         self.keys, self.pieces = np.array(keys, np.int64)[order], np.array(pieces, np.int64)[order]
         self.rank, self.unsafe, self.joined = rank.astype(np.int64), unsafe, joined
+        self.neighbours = np.array(sorted(neighbours), np.int64)
         self.single = np.full(0x110000, -1, np.int32)
         for name, i in ids.items():
             if len(name) == 1:
@@ -139,6 +143,16 @@ class PieceModel:
         cut[edges[:-1][np.diff(edges) > 0]] = True
         starts = np.flatnonzero(cut)
         stops = np.append(starts[1:], len(points))
+        long = np.flatnonzero(stops - starts > LONG)
+        if len(long):
+            # Encoded data can go on for megabytes. No merge reaches over two characters that stand
+            # side by side in no piece, so long words fall apart there.
+            inner = flat.spread(starts[long] + 1, (stops - starts)[long] - 1)
+            pair = points[inner - 1].astype(np.int64) << 21 | points[inner]
+            at = np.minimum(np.searchsorted(self.neighbours, pair), len(self.neighbours) - 1)
+            cut[inner[self.neighbours[at] != pair]] = True
+            starts = np.flatnonzero(cut)
+            stops = np.append(starts[1:], len(points))
         hashes, sample, which = np.unique(flat.span_hashes(points, starts, stops), return_index=True, return_inverse=True)
         new = self.known.missing(hashes)
         length = (stops - starts)[sample[new]]

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -31,7 +32,6 @@ KINDS = ("card", "phone", "address", "date", "iban", "mail", "secret")
 MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
 MONTH = "(?:" + "|".join(f"{m[:3]}(?:{m[3:]})?" if m[3:] else m for m in MONTHS) + ")"
 PATTERNS = {
-    "mail": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:password|passwd|token|secret|api_?key)\s*[=:]\s*[\"']?(?P<value>[A-Za-z0-9_+/-]{8,})",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": (
@@ -41,10 +41,15 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,5}\b|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}\b",
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d])",
 }
-PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+#: Mail addresses are found from their @ backwards: a name may begin at every letter of a long run.
+PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items() if kind != "mail"))
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 SINGLE = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 #: The longest value that can be read differently together with what stands before it.
 REACH = 48
+#: Characters that are permuted as one number.
+BLOCK = 512
 LIKELY = re.compile(r"\d|@|password|passwd|token|secret|api_?key", re.I)
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
@@ -73,7 +78,12 @@ def _noise(message: bytes, key: bytes, bits: int) -> int:
 
 
 def _characters(text: str, key: bytes, kind: str, undo: bool) -> str:
-    """Permute a text among those with the same digits, small and capital letters in each place."""
+    """Permute a text among those with the same digits, small and capital letters in each place.
+
+    Very long ones are permuted block by block, since the numbers behind them grow with the text.
+    """
+    if len(text) > BLOCK:
+        return "".join(_characters(text[i:i + BLOCK], key, f"{kind} {i}", undo) for i in range(0, len(text), BLOCK))
     value, size, places = 0, 1, []
     for c in text:
         alphabet = next((a for a in ALPHABETS if c in a), None)
@@ -271,25 +281,55 @@ def _kind(match: re.Match) -> str:
     return next(kind for kind in PATTERNS if match[kind] is not None)
 
 
-def _next_value(text: str, at: int, key: bytes, undo: bool) -> tuple[tuple[str, int, int, str, bool] | None, int]:
+def _mails(text: str) -> list[tuple[int, int, int]]:
+    """Where the name, the @ and the end of each mail address in a text are."""
+    found, since = [], 0
+    for domain in DOMAIN.finditer(text):
+        start = domain.start()
+        while start > since and text[start - 1] in NAME:
+            start -= 1
+        found.append((start, *domain.span()))
+        since = domain.start() + 1
+    return found
+
+
+def _next_mail(text: str, mails: list[tuple[int, int, int]], at: int) -> tuple[int, int] | None:
+    """Start and end of the first mail address whose name has a letter or digit from a position on."""
+    for start, sign, end in mails[bisect_right(mails, at, key=lambda mail: mail[1]):]:
+        start = max(start, at)
+        while start < sign and not text[start].isalnum():
+            start += 1
+        if start < sign:
+            return start, end
+    return None
+
+
+def _next_value(text: str, at: int, key: bytes, undo: bool, mails: list[tuple[int, int, int]] | None = None
+                ) -> tuple[tuple[str, int, int, str, bool] | None, int]:
     """The next value from a position on, and the first start close before it that held none."""
     missed = []
-    while match := PATTERN.search(text, at):
-        value = _value_at(text, match, key, undo)
+    mails = _mails(text) if mails is None else mails
+    while True:
+        match, mail = PATTERN.search(text, at), _next_mail(text, mails, at)
+        if mail is not None and (match is None or mail[0] <= match.start()):
+            value = "mail", *mail, _mail(text[slice(*mail)], key, undo), True
+        elif match is None:
+            return None, at
+        else:
+            value = _value_at(text, match, key, undo)
         if value is not None:
             return value, next((m for m in missed if value[1] - m < REACH), value[1])
         missed = [*missed[-REACH:], match.start()]
         at = match.start() + 1
-    return None, at
 
 
 def replace(text: str, key: bytes, undo: bool = False) -> tuple[str, list[str]]:
     """The text with every validated value replaced, and the kinds found, in order."""
     if not LIKELY.search(text):
         return text, []
-    out, found, end = [], [], 0
+    out, found, end, mails = [], [], 0, _mails(text)
     while True:
-        value, since = _next_value(text, end, key, undo)
+        value, since = _next_value(text, end, key, undo, mails)
         if value is None:
             return "".join([*out, text[end:]]), found
         kind, a, b, after, first = value
