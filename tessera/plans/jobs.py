@@ -26,6 +26,13 @@ from tessera.plans import quality as qa
 from tessera.plans import segments as seg
 from tessera.plans.baskets import companion_lift
 from tessera.plans.customers import CUSTOMER_FEATURES, country_names, customer_features
+from tessera.plans.orders import (
+    CHANGE_FEATURES,
+    ORDER_FEATURES,
+    habit_changes,
+    order_features,
+    plot_tiles,
+)
 from tessera.session import reuse, work_dir
 from tessera.sources.tables import SalesTables, store_sales_tables
 
@@ -38,6 +45,8 @@ SWEEP_EPS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
 SWEEP_K = list(range(2, 11))
 BASKETS = seg.Preset("product basket", "product_id", ("avg_lift",), 5, False, "error")
 CUSTOMERS = seg.Preset("customer", "customer_id", tuple(CUSTOMER_FEATURES), 3, False, "error")
+HABITS = seg.Preset("customer", "customer_id", tuple(CHANGE_FEATURES), 3, False, "error")
+ORDERS = seg.Preset("order", "order_id", tuple(ORDER_FEATURES), 3, False, "error")
 # Lines recorded before this instant train the product model; later ones are scored.
 SCORING_CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 # Slices of the incremental product-feature merge, by recorded_at.
@@ -504,6 +513,27 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run_segments(points, "customer-segments").labelled
 
 
+def order_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All orders clustered by amount and number of products; -1 marks unusual ones."""
+    t = _tables(spark, base_dir)
+    lines = _clean_lines(t, work_dir(spark, "order-lines"))
+    points = seg.build_points(ORDERS, order_features(t.customers, t.order_headers, lines))
+    return _run_segments(points, "order-segments").labelled
+
+
+def order_plot_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A scatter of all orders as counts per tile, at nine zoom levels."""
+    return plot_tiles(reuse(order_segments(spark, base_dir)), "amount", "products")
+
+
+def customer_habit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose orders changed unusually, in number or amount, from 2025 to 2026."""
+    t = _tables(spark, base_dir)
+    lines = _clean_lines(t, work_dir(spark, "habit-lines"))
+    points = seg.build_points(HABITS, habit_changes(t.customers, t.order_headers, lines))
+    return _run_segments(points, "customer-habits").labelled
+
+
 def sales_outlier_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every unusual product, supplier and country on clean lines, with the feature that sets it apart most."""
     t = _tables(spark, base_dir)
