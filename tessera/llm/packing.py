@@ -2,8 +2,8 @@
 
 Documents longer than a sequence are cut into full sequences and a rest. The pieces are dealt
 into packs of a few thousand by a hash of their key, and every pack is filled on its own:
-`complete` takes the longest piece left and searches for the best completion of its sequence.
-What a pack could not fill well at its end is dealt out and packed again with that of the other
+`complete` takes the longest piece left and finds the completion of its sequence that wastes
+least. What a pack could not fill well is dealt out and packed again with that of the other
 packs, until one pack remains, so the number of badly filled sequences does not grow with the
 corpus.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +29,9 @@ from tessera.llm.memo import Memo
 from tessera.session import materialize
 
 PACK_PIECES = 8192
-TRIALS = 300
 GOOD = 0.98
+#: Pieces of a pack's last sequences that are packed again exhaustively.
+TAIL = 18
 
 
 IS_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
@@ -102,53 +104,125 @@ def pieces(df: DataFrame, tokenizer: str, capacity: int = 4096, end: int = 1, te
     return map_batches(narrow(df, key, text), run, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
+class Fillings:
+    """Best completions of a sequence from pieces whose numbers only fall.
+
+    For the pieces up to each length, a bit set holds the sums that they can reach. The highest sum
+    that fits bounds the waste from below, and also leads straight to a filling that reaches it: a
+    length is only taken where the shorter ones can supply the rest. Sets that are out of date still
+    contain all sums that can be reached, so they are built anew only when they promise too much.
+    """
+
+    def __init__(self, left: dict[int, int], capacity: int):
+        self.left, self.capacity = left, capacity
+        self._build()
+
+    def _build(self) -> None:
+        self.lengths = sorted(n for n, count in self.left.items() if count)
+        self.sums, reached, within = [1], 1, (2 << self.capacity) - 1
+        for n in self.lengths:
+            some, block = min(self.left[n], self.capacity // n), 1
+            while some:  # 1, 2, 4... pieces together give every number of them
+                take = min(block, some)
+                reached |= reached << (take * n) & within
+                some, block = some - take, block * 2
+            self.sums.append(reached)
+
+    def best(self, room: int) -> list[int]:
+        """The lengths that leave the least of ``room``, longer ones first.
+
+        Of fillings with equal waste, this one is dominated by no other: none of its lengths can be
+        exchanged for a longer one.
+        """
+        while True:
+            rest = (self.sums[bisect_right(self.lengths, room)] & ((2 << room) - 1)).bit_length() - 1
+            chosen, at = [], len(self.lengths)
+            while rest and (at := min(at, bisect_right(self.lengths, rest))):
+                at -= 1
+                n = self.lengths[at]
+                for count in range(min(self.left[n], rest // n), 0, -1):
+                    if self.sums[at] >> (rest - count * n) & 1:
+                        chosen += [n] * count
+                        rest -= count * n
+                        break
+            if not rest:
+                return chosen
+            self._build()
+
+
+def fewest(lengths: list[int], capacity: int, incumbent: int) -> list[list[int]] | None:
+    """Fillings for all lengths (longest first) in fewer sequences than the incumbent; None if there are none.
+
+    Branches over the undominated fillings around the longest piece left, those with least waste
+    first. A branch ends when its waste exceeds what one sequence less would leave over.
+    """
+    best = None
+
+    def fillings(rest: tuple[int, ...], room: int, spare: int) -> list[tuple[int, tuple[int, ...]]]:
+        """(waste, places in ``rest``) of the undominated fillings that waste no more than ``spare``."""
+        behind = [sum(rest[k:]) for k in range(len(rest) + 1)]
+        found, stack = [], [(0, room, ())]
+        while stack:
+            at, free, chosen = stack.pop()
+            if behind[at] <= free:  # all others fit
+                chosen, free = (*chosen, *range(at, len(rest))), free - behind[at]
+            else:
+                tried = None
+                for k in range(at, len(rest)):
+                    if free - behind[k] > spare:
+                        break
+                    if rest[k] <= free and rest[k] != tried:
+                        tried = rest[k]
+                        stack.append((k + 1, free - tried, (*chosen, k)))
+            # Dominated if another piece fits as well, or a longer one in place of one of these.
+            others = [n for k, n in enumerate(rest) if k not in chosen]
+            if free <= spare and not any(n <= free or any(rest[k] < n <= rest[k] + free for k in chosen) for n in others):
+                found.append((free, chosen))
+        return sorted(found)
+
+    def search(rest: tuple[int, ...], done: list[list[int]], spare: int) -> None:
+        nonlocal best, incumbent
+        if not rest:
+            if len(done) < incumbent:
+                best, incumbent = [list(s) for s in done], len(done)
+            return
+        for waste, chosen in fillings(rest[1:], capacity - rest[0], spare - (start - incumbent) * capacity):
+            if waste > spare - (start - incumbent) * capacity:  # a better incumbent leaves less to waste
+                return
+            others = tuple(n for k, n in enumerate(rest[1:]) if k not in chosen)
+            search(others, [*done, [rest[0], *[rest[1:][k] for k in chosen]]], spare - waste)
+
+    start = incumbent
+    search(tuple(lengths), [], (incumbent - 1) * capacity - sum(lengths))
+    return best
+
+
 def complete(lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Fill sequences one after another, each around the longest piece left.
-
-    Pieces of equal length are alike, so the search works on counts by length, with a bit set
-    of the lengths that are left. The incumbent is the best-fit filling: always the longest
-    piece that still fits. If it leaves room, branch and bound looks for a filling that leaves
-    less, trying longer pieces first; a piece that fills the room by itself dominates all
-    fillings by several and ends the search, as does a bounded number of branches.
-    Returns the positions of each sequence's pieces.
+    """Fill sequences one after another, each around the longest piece left and with the least waste.
+
+    What remains for the last sequences may fit badly, so the last `TAIL` pieces are packed once
+    more by an exhaustive search for fewer sequences. Returns the positions of each sequence's pieces.
     """
-    order = np.argsort(-lengths, kind="stable")
     at: dict[int, list[int]] = {}
-    for i in order.tolist():
-        at.setdefault(int(lengths[i]), []).append(i)
+    for i, n in enumerate(lengths.tolist()):
+        at.setdefault(n, []).append(i)
     left = {n: len(v) for n, v in at.items()}
-    present = sum(1 << n for n in left)
-    sequences = []
-    while present:
-        largest = present.bit_length() - 1
-        left[largest] -= 1
-        present ^= (not left[largest]) << largest
-        room = capacity - largest
-        best, spare, among = [], room, present
-        while spare and (n := (among & ((2 << spare) - 1)).bit_length() - 1) > 0:
-            taken = min(left[n], spare // n)
-            best += [n] * taken
-            spare -= n * taken
-            among ^= 1 << n
-        trials, stack = TRIALS, [(room, room, ())]
-        while spare and trials and stack:
-            trials -= 1
-            rest, longest, chosen = stack.pop()
-            n = (present & ((2 << min(rest, longest)) - 1)).bit_length() - 1
-            while n > 0 and chosen.count(n) >= left[n]:
-                n = (present & ((1 << n) - 1)).bit_length() - 1
-            if n <= 0:
-                continue
-            stack.append((rest, n - 1, chosen))
-            chosen, rest = (*chosen, n), rest - n
-            if rest < spare:
-                best, spare = list(chosen), rest
-            stack.append((rest, n, chosen))
-        for n in best:
-            left[n] -= 1
-            present ^= (not left[n]) << n
-        sequences.append([at[n].pop() for n in (largest, *best)])
-    return sequences
+    fillings, filled = Fillings(left, capacity), []
+    for largest in sorted(at, reverse=True):
+        while left[largest]:
+            left[largest] -= 1
+            chosen = fillings.best(capacity - largest)
+            for n in chosen:
+                left[n] -= 1
+            filled.append([largest, *chosen])
+    last, pieces_ = len(filled), 0
+    while last and pieces_ + len(filled[last - 1]) <= TAIL:
+        last -= 1
+        pieces_ += len(filled[last])
+    again = fewest(sorted((n for s in filled[last:] for n in s), reverse=True), capacity, len(filled) - last) if last < len(filled) else None
+    if again is not None:
+        filled[last:] = again
+    return [[at[n].pop() for n in s] for s in filled]
 
 
 def pack(cut: DataFrame, capacity: int = 4096, key: str = "doc_id") -> DataFrame:
@@ -161,6 +235,8 @@ def pack(cut: DataFrame, capacity: int = 4096, key: str = "doc_id") -> DataFrame
     names = [c for c in rows.columns if c not in ("sequence_id", "offset")]
     kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in names)
     count, level, done = rows.count(), 0, []
+    # Names that the table can't have.
+    share, loose = ("_".join(["pack", *names]), "_".join(["loose", *names]))
 
     while True:
         packs, base = max(1, math.ceil(count / PACK_PIECES)), level << 56
@@ -179,21 +255,21 @@ def pack(cut: DataFrame, capacity: int = 4096, key: str = "doc_id") -> DataFrame
             out["sequence_id"] = base + (int(pack_key[0]) << 24) + number
             out["offset"] = begin - begin[first][number]
             filled = np.bincount(number, length)
-            # Only the last sequences of a pack can lack pieces that other packs may have.
-            loose = (filled < GOOD * capacity) & (np.arange(len(size)) >= len(size) - 64)
-            out["loose"] = loose[number]
-            return out.drop(columns="pack")
-
-        dealt = rows.select(*names, F.pmod(F.xxhash64(key, "piece", F.lit(level)), F.lit(packs)).alias("pack"))
-        packed = materialize(dealt.groupBy("pack").applyInPandas(
-            fill, kind + ", sequence_id long, offset long, loose boolean"))
-        again = packed.where("loose").count() if packs > 1 else 0
-        if not again or math.ceil(again / PACK_PIECES) >= packs:
+            # Other packs may have the pieces that these sequences lack.
+            out[loose] = (filled < GOOD * capacity)[number]
+            return out.drop(columns=share)
+
+        dealt = rows.select(*names, F.pmod(F.xxhash64(key, "piece", F.lit(level)), F.lit(packs)).alias(share))
+        packed = materialize(dealt.groupBy(share).applyInPandas(
+            fill, kind + f", sequence_id long, offset long, `{loose}` boolean"))
+        again = packed.where(F.col(loose)).count() if packs > 1 else 0
+        # Where most sequences lack pieces, all packs lack them, and dealing them out again is no use.
+        if not again or 2 * math.ceil(again / PACK_PIECES) > packs:
             done.append(packed)
             break
-        done.append(packed.where("not loose"))
-        rows, count, level = packed.where("loose"), again, level + 1
+        done.append(packed.where(~F.col(loose)))
+        rows, count, level = packed.where(F.col(loose)), again, level + 1
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.drop("loose")
+    return out.drop(loose)

@@ -75,6 +75,56 @@ def test_completion_is_best():
     assert len(packing.complete(np.array([7, 6, 5, 4, 4, 4]), 15)) == 2
 
 
+def fewest_sequences(lengths, capacity):
+    """Optimal number of sequences, by trying all subsets."""
+    n = len(lengths)
+    best = [(0, 0)] + [(n + 1, 0)] * ((1 << n) - 1)  # sequences, and room taken in the last one
+    for chosen in range(1, 1 << n):
+        for i in range(n):
+            if chosen >> i & 1:
+                count, last = best[chosen ^ (1 << i)]
+                count, last = (count, last + lengths[i]) if count and last + lengths[i] <= capacity else (count + 1, lengths[i])
+                best[chosen] = min(best[chosen], (count, last))
+    return best[-1][0]
+
+
+def test_small_sets_need_the_fewest_sequences():
+    rng = np.random.default_rng(4)
+    for low in (1, 15, 25):
+        for _ in range(40):
+            lengths = rng.integers(low, 60, 11)
+            sequences = packing.complete(lengths, 100)
+            assert sorted(i for s in sequences for i in s) == list(range(11))
+            assert max(lengths[s].sum() for s in sequences) <= 100
+            assert len(sequences) == fewest_sequences(lengths.tolist(), 100)
+
+
+def test_each_filling_wastes_least():
+    rng = np.random.default_rng(5)
+    left = {int(n): int(rng.integers(0, 4)) for n in rng.integers(3, 40, 9)}
+    fillings = packing.Fillings(left, 100)
+    for room in rng.integers(0, 100, 60).tolist():
+        sums = {0}
+        for n, count in left.items():
+            sums = {s + k * n for s in sums for k in range(count + 1)}
+        chosen = fillings.best(room)
+        assert sum(chosen) == max(s for s in sums if s <= room)
+        assert all(chosen.count(n) <= left[n] for n in chosen)
+        for n in chosen[:1]:
+            left[n] -= 1
+
+
+def test_long_words_are_encoded_like_the_library():
+    """Made-up encoded data without a space."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        serialized = file.read()
+    rnd = random.Random(6)
+    texts = ["".join(rnd.choices(chars, k=size)) for chars, size in (("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", 1 << 20), ("etaoinshr", 3000), ("ab", 900))]
+    ids, first = pieces.PieceModel(serialized).encode(texts)
+    library = sentencepiece.SentencePieceProcessor(model_proto=serialized)
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == library.encode(texts)
+
+
 def test_packs_share_what_they_leave(spark, monkeypatch):
     monkeypatch.setattr(packing, "PACK_PIECES", 200)
     rnd = random.Random(2)
