@@ -1,13 +1,13 @@
-"""Near duplicates: a similarity join on word n-grams through a MinHash forest.
+"""Near duplicates: a similarity join on word n-grams through MinHash bands.
 
 Two texts are linked when the Jaccard similarity of their sets of five-word shingles is at
 least 0.8.
 
 1. Texts with the same set of shingles form one class; only its representative goes on.
-2. Every tree of the forest orders the representatives by a sequence of MinHash values. Those
-   with a common prefix stand next to each other, so a sorted pass links them, and no group is
-   ever gathered. `prefix_length` starts at the longest prefix and shortens it until texts at
-   the threshold meet in some tree with the wanted probability.
+2. Each band is a short sequence of MinHash values. Representatives with an equal band stand next
+   to each other in sorted order, so a sorted pass links them, and no group is ever gathered.
+   `prefix_length` chooses the longest sequence with which texts at the threshold still meet in
+   some band with the wanted probability; it is the same for all texts.
 3. Connected candidates form clusters. A cluster is cut into blocks of bounded size, and every
    pair of blocks is compared exactly in a task of its own, by products of shingle matrices. A
    task returns each text's number of links and its group, never the pairs.
