@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import exact, near, packing, private, queries, toxicity
-from tessera.session import checkpoint_dir
+from tessera.session import checkpoint_dir, own_stages
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -65,6 +65,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = queries.table(spark, folder, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{base}/{number}"
-        stage(spark, docs, folder).write.parquet(path)
+        with own_stages():
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

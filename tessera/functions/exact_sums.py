@@ -58,10 +58,13 @@ def mean_of(name: str, count: str, lowest: str, highest: str) -> Column:
     return F.when(F.col(lowest) == F.col(highest), F.col(lowest)).otherwise(total(name) / F.col(count))
 
 
-def spread_columns(features: Sequence[str]) -> list[Column]:
-    """Aggregates for the mean of each feature: its exact sum, smallest and largest value."""
+def spread_columns(features: Sequence[str] | Mapping[str, Column]) -> list[Column]:
+    """Aggregates for the mean of each feature: its exact sum, smallest and largest value.
+
+    ``features`` are columns, or names with the expressions that they stand for.
+    """
     out = []
     for f in features:
-        value = F.col(f).cast("double")
+        value = (features[f] if isinstance(features, Mapping) else F.col(f)).cast("double")
         out += [*exact_sum(value, f"_s_{f}"), F.min(value).alias(f"_lo_{f}"), F.max(value).alias(f"_hi_{f}")]
     return out

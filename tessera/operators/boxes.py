@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.joins import join_on
-from tessera.session import materialize, release
+from tessera.session import materialize, materialize_with, release
 
 #: Parts of a box along each axis, one level down.
 SPLIT = 8
@@ -101,12 +101,13 @@ def nearest(probes: DataFrame, points: DataFrame, cols: Sequence[str], k: int, g
             opened = opened.unionByName(pairs.where(closed))
         # Boxes that together hold k points prove that the k-th is no farther away than the last of them.
         enough = F.min(F.when(F.col("_upto") >= k, F.col("most"))).over(Window.partitionBy("src"))
-        pairs = materialize(opened.where("least <= r").withColumn("_upto", F.sum("w").over(by_most)).withColumn("r", enough)
-                            .where("least <= r").drop("_upto"))
+        pairs, seen = materialize_with(
+            opened.where("least <= r").withColumn("_upto", F.sum("w").over(by_most)).withColumn("r", enough)
+            .where("least <= r").drop("_upto"), F.count_if(~closed).alias("open"))
         if stored is not None:
             release(stored)
         level, stored = level + 1, pairs
-        if pairs.where(~closed).isEmpty():
+        if not seen["open"]:
             return pairs.select("src", "dst", F.col("most").alias("distance"), "w")
 
 
@@ -122,11 +123,13 @@ def dense(pairs: DataFrame, points: DataFrame, cols: Sequence[str], least_weight
         able = F.sum("w").over(of_point)
         judged = pairs.where("least <= r").withColumn("_sure", sure).withColumn("_able", able).withColumn("_one", F.min("dst").over(of_point))
         # One row tells that a point is dense; otherwise only the boxes on the edge matter further on.
-        judged = materialize(judged.where("_able >= need and ((_sure >= need and dst = _one) or (_sure < need and most > r))"))
+        judged, seen = materialize_with(
+            judged.where("_able >= need and ((_sure >= need and dst = _one) or (_sure < need and most > r))"),
+            F.count_if(F.col("_sure") < F.col("need")).alias("open"))
         done = judged.where("_sure >= need").select(F.col("src").alias("pid")).distinct()
         found = done if found is None else found.union(done)
         still = judged.where("_sure < need").withColumn("need", F.col("need") - F.col("_sure")).drop("_sure", "_able", "_one")
-        if still.isEmpty():
+        if not seen["open"]:
             return found
         pairs, level = open_boxes(still, points, cols, level), level + 1
 
@@ -143,10 +146,11 @@ def smallest_label(pairs: DataFrame, points: DataFrame, cols: Sequence[str], sla
         judged = pairs.where("least <= r").withColumn("_best", best).withColumn("_one", F.min("dst").over(Window.partitionBy("src")))
         better = F.col("_best").isNull() if slack else F.col("_best").isNull() | (F.col("label") < F.col("_best"))
         open_still = better & (F.col("most") > F.col("r") * (1 + slack))
-        judged = materialize(judged.withColumn("_open", open_still).where("_open or (_best is not null and dst = _one)"))
+        judged, seen = materialize_with(
+            judged.withColumn("_open", open_still).where("_open or (_best is not null and dst = _one)"), F.count_if("_open").alias("open"))
         done = judged.where("_best is not null").select(F.col("src").alias("pid"), F.col("_best").alias("label"))
         found = done if found is None else found.union(done)
         still = judged.where("_open").drop("_best", "_one", "_open")
-        if still.isEmpty():
+        if not seen["open"]:
             return found.groupBy("pid").agg(F.min("label").alias("label"))
         pairs, level = open_boxes(still, points, cols, level), level + 1

@@ -62,7 +62,7 @@ class PointSet:
             self.points = base.select(*g, key, F.col(key).cast("long").alias("_kid"), *self.cols)
         else:
             indexed = index_by_order(base, [*[F.col(c).asc_nulls_last() for c in g], F.col(key).asc_nulls_last()], "_kid")
-            self.points = reuse(indexed.select(*g, key, "_kid", *self.cols))
+            self.points = indexed.select(*g, key, "_kid", *self.cols)
         distinct = self.points.groupBy(*g, *self.cols).agg(
             F.min("_kid").alias("pid"), F.count(F.lit(1)).alias("w")
         )
@@ -97,7 +97,7 @@ class PointSet:
         distinct = self.distinct
         if eligible is not None and g:
             distinct = join_on(distinct, eligible.select(*g), g, "left_semi")
-        result = reuse(self._per_key(knn_distances(distinct, self.cols, k, g, slack=slack)))
+        result = self._per_key(knn_distances(distinct, self.cols, k, g, slack=slack))
         if eligible is None and not slack:
             self._knn[k] = result
         return result

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import euclidean
 from tessera.functions.joins import join_on
 from tessera.operators.boxes import nearest
-from tessera.session import materialize
+from tessera.session import materialize_with
 
 # Cells are this much wider than the radius so that rounding in the division can
 # never put two points within the radius two cells apart.
@@ -171,13 +171,18 @@ def range_join(
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     """(src, distance, _from, _upto): the ranks up to k that each candidate (src, dst, distance, w) fills.
 
-    A point of weight w fills w ranks, so the k nearest different points are enough.
+    A point of weight w fills w ranks, so the k nearest different points are enough. Fails if a
+    point has fewer than k.
     """
     order = Window.partitionBy("src").orderBy(F.col("src") != F.col("dst"), "distance", "dst")
     near = candidates.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k)
     upto = F.sum("w").over(Window.partitionBy("src").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0))
-    return materialize(near.withColumn("_cum", upto).where(F.col("_cum") - F.col("w") < k).select(
-        "src", "distance", (F.col("_cum") - F.col("w") + 1).cast("int").alias("_from"), F.least("_cum", F.lit(k)).cast("int").alias("_upto")))
+    filled = near.withColumn("_cum", upto).where(F.col("_cum") - F.col("w") < k).select(
+        "src", "distance", (F.col("_cum") - F.col("w") + 1).cast("int").alias("_from"), F.least("_cum", F.lit(k)).cast("int").alias("_upto"))
+    stored, seen = materialize_with(filled, F.count_if(F.col("_from") == 1).alias("begun"), F.count_if(F.col("_upto") == k).alias("full"))
+    if seen["begun"] != seen["full"]:
+        raise TooFewPointsError(f"k-nearest search: a group has fewer than {k} points")
+    return stored
 
 
 def knn_distances(distinct: DataFrame, cols: Sequence[str], k: int, group_cols: Sequence[str] = (), probes: DataFrame | None = None,
@@ -194,8 +199,6 @@ def knn_distances(distinct: DataFrame, cols: Sequence[str], k: int, group_cols:
     g = list(group_cols)
     wanted = distinct if probes is None else join_on(distinct, probes.select(*g, "pid"), ["pid", *g], "left_semi")
     found = _ranked(nearest(wanted, distinct, cols, k, g, slack), k)
-    if found.groupBy("src").agg(F.max("_upto").alias("n")).agg(F.min("n")).first()[0] not in (k, None):
-        raise TooFewPointsError(f"k-nearest search: a group has fewer than {k} points")
     out = found.select(F.col("src").alias("pid"), F.explode(F.sequence("_from", "_upto")).alias("rank"), "distance")
     if g:
         out = join_on(out, distinct.select("pid", *g), ["pid"], null_safe=False)

@@ -9,7 +9,7 @@ stored and applied to new rows later.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,14 +41,20 @@ def zero_filled(col: str) -> Column:
     return F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0))
 
 
-def fit_moments(df: DataFrame, features: Sequence[str]) -> Moments:
+def first_sums(features: Sequence[str]) -> list[Column]:
+    """Aggregates that the means come from; nulls and NaNs count as 0."""
+    filled = spread_columns({f: zero_filled(f) for f in features})
+    return [F.count(F.lit(1)).alias("_n"), *filled]
+
+
+def fit_moments(df: DataFrame, features: Sequence[str], sums: Mapping | None = None) -> Moments:
     """Mean and population standard deviation of each feature over all rows.
 
     Two passes: the mean, then the mean squared deviation from it. Both sums are exact,
     so the moments are the same for any order and partitioning of the rows. Features
-    hold no nulls here.
+    hold no nulls here. ``sums`` are the `first_sums` of the rows, where they are known already.
     """
-    row = df.agg(F.count(F.lit(1)).alias("_n"), *spread_columns(features)).first()
+    row = sums or df.agg(*first_sums(features)).first()
     n = max(row["_n"], 1)
     means = tuple(float(fraction(row, f"_s_{f}") / n) for f in features)
     constant = [row[f"_lo_{f}"] == row[f"_hi_{f}"] for f in features]
@@ -67,13 +73,18 @@ def transform(df: DataFrame, keys: Sequence[str], moments: Moments, prefix: str
     return df.select(*cols)
 
 
-def require_no_nulls(df: DataFrame, key: str, features: Sequence[str]) -> None:
-    """Fail, naming one offending entity, if any feature is null or NaN."""
+def incomplete(features: Sequence[str]) -> Column:
+    """Whether any feature of a row is null or NaN."""
     bad = None
     for f in features:
         cond = F.col(f).isNull() | F.isnan(F.col(f).cast("double"))
         bad = cond if bad is None else bad | cond
-    row = df.where(bad).select(key).first()
+    return bad
+
+
+def require_no_nulls(df: DataFrame, key: str, features: Sequence[str]) -> None:
+    """Fail, naming one offending entity, if any feature is null or NaN."""
+    row = df.where(incomplete(features)).select(key).first()
     if row is not None:
         raise ValueError(f"null or NaN feature for {key} = {row[0]!r}; standardization needs complete rows")
 
@@ -85,21 +96,23 @@ def standardize(
     fill_zero: bool = False,
     prefix: str = "z_",
     group_cols: Sequence[str] = (),
+    sums: Mapping | None = None,
 ) -> tuple[DataFrame, Moments | None]:
     """z = (x - mean) / sigma per feature, with sigma the population standard deviation.
 
     A constant feature scales to 0. With ``fill_zero`` nulls become 0 before the
     moments are taken; otherwise a null feature fails the job, naming the entity.
     With ``group_cols`` each group is scaled on its own moments (computed in one
-    grouped aggregation and joined back by group), and no moments are returned.
+    grouped aggregation and joined back by group), and no moments are returned. ``sums``
+    are the table's `first_sums` and `incomplete` rows, if they were taken while it was stored.
     """
     base = df
     if fill_zero:
         base = df.select(*keys, *[c for c in group_cols if c not in keys], *[zero_filled(f).alias(f) for f in features])
-    else:
+    elif sums is None or sums["_incomplete"]:
         require_no_nulls(df, keys[0], features)
     if not group_cols:
-        moments = fit_moments(base, features)
+        moments = fit_moments(base, features, sums)
         return transform(base, keys, moments, prefix), moments
     g = list(group_cols)
     sums = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), *spread_columns(features))

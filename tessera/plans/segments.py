@@ -9,8 +9,8 @@ to the mean k-distance).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from tessera.functions.joins import join_on
 from tessera.operators.dbscan import PointSet
 from tessera.operators.knee import knee_points
 from tessera.operators.neighbors import require_points
-from tessera.operators.scaling import Moments, standardize
+from tessera.operators.scaling import Moments, first_sums, incomplete, standardize
 from tessera.plans import features as feat
-from tessera.session import reuse
+from tessera.session import materialize_with, own_stages, reuse
 from tessera.sources.tables import SalesTables
 
 
@@ -69,9 +69,13 @@ class Points:
 
 
 def build_points(preset: Preset, features: DataFrame) -> Points:
-    """Materialize the feature table and standardize it into clustering points."""
-    features = reuse(features)
-    scaled, moments = standardize(features, [preset.key], list(preset.features), fill_zero=preset.fill_zero)
+    """Materialize the feature table and standardize it into clustering points.
+
+    Completeness and means come from aggregates taken while the table is written.
+    """
+    names = list(preset.features)
+    features, sums = materialize_with(features, *first_sums(names), F.count_if(incomplete(names)).alias("_incomplete"))
+    scaled, moments = standardize(features, [preset.key], names, fill_zero=preset.fill_zero, sums=sums)
     return Points(preset, features, scaled, moments)
 
 
@@ -137,15 +141,17 @@ class Segmentation:
 
 
 def segment(points: Points, eps: float | None = None, min_samples: int | None = None) -> Segmentation:
-    """Cluster the points with DBSCAN at ``eps``, or at an automatically chosen radius."""
+    """Cluster the points with DBSCAN at ``eps``, or at an automatically chosen radius.
+
+    Of all the tables stored on the way, only the labels stay.
+    """
     k = min_samples or points.preset.k
-    if eps is None:
-        radius = choose_eps(points, k)
-    else:
-        if not float(eps) > 0:
-            raise ValueError(f"eps must be positive, got {eps!r}")
-        radius = Radius(float(eps), "given", None)
-    labels = reuse(points.point_set.dbscan(radius.eps, k))
+    if eps is not None and not float(eps) > 0:
+        raise ValueError(f"eps must be positive, got {eps!r}")
+    with own_stages() as keep:
+        own = replace(points, _set=None)  # its point set is stored here, and goes with the other stages
+        radius = choose_eps(own, k) if eps is None else Radius(float(eps), "given", None)
+        labels = keep(reuse(own.point_set.dbscan(radius.eps, k)))
     return Segmentation(points, radius, labels)
 
 
@@ -174,7 +180,13 @@ def grouped_segmentation(
     g = list(group_cols)
     features = reuse(features)
     scaled, _ = standardize(features, [preset.key], list(preset.features), fill_zero=preset.fill_zero, group_cols=g)
-    ps = PointSet(reuse(scaled), preset.key, z_cols(preset), g)
+    with own_stages() as keep:
+        return _grouped_labels(PointSet(reuse(scaled), preset.key, z_cols(preset), g), k, keep)
+
+
+def _grouped_labels(ps: PointSet, k: int, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Labels and radii of `grouped_segmentation`, stored and kept."""
+    g = ps.group_cols
     sizes = ps.group_sizes()
     eligible = reuse(sizes.where(F.col("n") >= k))
     knn = ps.knn(k, eligible=eligible)
@@ -184,6 +196,5 @@ def grouped_segmentation(
     means = sums.select(*g, mean_of("_s_k_distance", "_n", "_lo_k_distance", "_hi_k_distance").alias("_mean"))
     radii = join_on(knees.select(*g, "eps"), means, g).select(*g, F.coalesce(F.col("eps"), F.col("_mean")).alias("eps"))
     all_groups = join_on(sizes.select(*g), radii, g, "left")
-    radii = reuse(all_groups)
-    labels = ps.dbscan(radii, k)
-    return labels, radii
+    radii = keep(reuse(all_groups))
+    return keep(reuse(ps.dbscan(radii, k))), radii

@@ -12,8 +12,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+_owned: ContextVar[list[DataFrame] | None] = ContextVar("owned stage tables", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -52,11 +57,46 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "tessera-stages", uuid.uuid4().hex)
     df.write.parquet(path)
-    stored = spark.read.parquet(path)
+    # With the schema given, no job has to look for it in the files.
+    stored = spark.read.schema(df.schema).parquet(path)
     stored._stage_path = path
+    if (owned := _owned.get()) is not None:
+        owned.append(stored)
     return stored
 
 
+def materialize_with(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, with named aggregates of the rows that are taken while they are written."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, *metrics))
+    return stored, seen.get
+
+
+@contextmanager
+def own_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the stage tables stored inside the block when it ends.
+
+    The block gets a function that marks a stored table to outlive it. Whatever else is needed
+    later must have been written by then.
+    """
+    stages: list[DataFrame] = []
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df)
+        return df
+
+    outer = _owned.get()
+    token = _owned.set(stages)
+    try:
+        yield keep
+    finally:
+        _owned.reset(token)
+        release(*[s for s in stages if not any(s is k for k in kept)])
+        if outer is not None:
+            outer.extend(kept)
+
+
 def release(*stored: DataFrame) -> None:
     """Delete stage tables that `materialize` wrote, once nothing reads them any more.
 
