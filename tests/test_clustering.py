@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from tessera.functions.columns import round_half_even
+from tessera import session
 from tessera.operators import boxes, components
+from tessera.operators.blocks import weights_within
 from tessera.operators.dbscan import PointSet
 from tessera.operators.knee import knee_points
+from tessera.operators.neighbors import range_pairs
 from tessera.operators.scaling import standardize
 from tessera.plans import segments as seg
 from tessera.sources.tables import SalesTables
@@ -193,6 +196,31 @@ def test_nearest_search_is_near_linear(spark, stored_rows):
     assert sum(stored_rows) < 100 * len(xs)
 
 
+def test_nearest_search_stores_few_rows_in_four_dimensions(spark, stored_rows, monkeypatch):
+    monkeypatch.setattr(session, "materialize", boxes.materialize)
+    xs = np.random.default_rng(8).normal(size=(3000, 4))
+    cols = ["a", "b", "c", "d"]
+    got = {(r["id"], r["rank"]): r["distance"] for r in PointSet(points_df(spark, xs, cols), "id", cols).knn(5).collect()}
+    assert [got[i, k + 1] for i in range(len(xs)) for k in range(5)] == list(bf.knn(xs, 5).ravel())
+    assert sum(stored_rows) < 60 * len(xs)
+
+
+def test_pairs_and_counts_across_blocks(spark):
+    """Ties on one axis, repeated points and two groups."""
+    rng = np.random.default_rng(10)
+    xs = np.column_stack([rng.integers(0, 300, 2600) / 10, rng.poisson(0.3, 2600)])
+    group = rng.integers(0, 2, len(xs))
+    rows = [(int(g), i, *map(float, x)) for i, (g, x) in enumerate(zip(group, xs, strict=True))]
+    ps = PointSet(spark.createDataFrame(rows, "g int, id long, x double, y double"), "id", ["x", "y"], ["g"])
+    near = (bf.pair_distances(xs) <= 0.5) & (group[:, None] == group[None, :])
+    pairs = range_pairs(ps.points.withColumn("_r", F.lit(0.5)), "id", ["x", "y"], "_r", ["g"]).collect()
+    assert sorted((r["src"], r["dst"]) for r in pairs) == [(i, j) for i, j in zip(*np.nonzero(near), strict=True) if i < j]
+    counts = weights_within(ps.distinct.withColumn("_r", F.lit(0.5)), ["x", "y"], "_r", ["g"], full=100)
+    held = {r["pid"]: r["held"] for r in counts.collect()}
+    got = {r["id"]: held[r["pid"]] for r in ps.members.collect()}
+    assert [got[i] for i in range(len(xs))] == list(near.sum(axis=1))
+
+
 def test_sparse_points_around_a_dense_cell_meet_few_boxes(spark, stored_rows):
     rng = np.random.default_rng(5)
     angle = rng.uniform(0, 7, 400)
