@@ -5,6 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 import bruteforce as bf
 from tessera.functions.columns import round_half_even
 from tessera import session
-from tessera.operators import boxes, components
+from tessera.operators import blocks, boxes, components
 from tessera.operators.blocks import weights_within
 from tessera.operators.dbscan import PointSet
 from tessera.operators.knee import knee_points
@@ -221,6 +222,25 @@ def test_pairs_and_counts_across_blocks(spark):
     assert [got[i] for i in range(len(xs))] == list(near.sum(axis=1))
 
 
+def test_counting_compares_a_point_with_those_near_the_edge_only(monkeypatch):
+    rng = np.random.default_rng(12)
+    xs, weight, radius = rng.normal(size=(2, 6000)).round(2), rng.integers(1, 4, 6000), 0.5
+    compared, distances = [], blocks._distances
+
+    def counted(*args):
+        for rows, distance in distances(*args):
+            compared.append(distance.size)
+            yield rows, distance
+
+    monkeypatch.setattr(blocks, "_distances", counted)
+    points = pa.table({"p0": xs[0], "p1": xs[1], "w": weight})
+    probes = pa.table({"src": np.arange(500), "a0": xs[0][:500], "a1": xs[1][:500], "r": np.full(500, radius)})
+    held = blocks._search_counts(2)(probes, points).column("held").to_pylist()
+    near = np.sqrt((xs[0][:500, None] - xs[0]) ** 2 + (xs[1][:500, None] - xs[1]) ** 2) <= radius
+    assert held == list(near @ weight)
+    assert sum(compared) < near.size / 4
+
+
 def test_sparse_points_around_a_dense_cell_meet_few_boxes(spark, stored_rows):
     rng = np.random.default_rng(5)
     angle = rng.uniform(0, 7, 400)
