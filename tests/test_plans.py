@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shop import ROWS, TS, d
 from tessera.operators.dbscan import PointSet
 from tessera.operators.neighbors import range_join, range_pairs
-from tessera.plans import features
+from tessera.plans import features, quality
+from tessera.sources.schemas import SALES_SCHEMAS
 from tessera.sources.tables import SalesTables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -58,3 +60,18 @@ def test_tasks_hold_few_lines_and_sketches(spark, sf001, monkeypatch):
     assert {tuple(r) for r in dealt.collect()} == want
     # Only this aggregation sorts the rows when it meets many groups; others hold a sketch of each.
     assert "ObjectHashAggregate" in plan_text(features.product_features_approx(tables))
+
+
+def test_lines_and_their_copies_are_checked_in_one_place(spark, monkeypatch):
+    tables = {name: spark.createDataFrame(ROWS[name], SALES_SCHEMAS[name]) for name in ("order_headers", "products")}
+    # Made up for the test: each line three times, two without an order, and one with an unknown order.
+    rows = [*ROWS["order_lines"] * 3, *[(6, None, 1, d(8), 1, None, TS)] * 2, (7, 999, 1, d(8), 1, None, TS)]
+    lines = spark.createDataFrame(rows, SALES_SCHEMAS["order_lines"])
+    monkeypatch.setattr(features, "LINES_PER_TASK", 1)
+    checked = quality.checked_lines(lines, tables["order_headers"], tables["products"])
+    plan = plan_text(checked)
+    found = {r["line_id"]: (r["_copies"], r["reason"]) for r in checked.collect()}
+    assert found == {**{i: (3, None) for i in range(1, 6)}, 6: (2, "missing_order"), 7: (1, "unknown_order")}
+    # Only lines without an order are dealt by all their columns.
+    assert "REPARTITION_BY_NUM" in plan
+    assert plan.count("Exchange hashpartitioning(line_id") == 1
